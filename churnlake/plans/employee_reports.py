@@ -255,14 +255,3 @@ def rule_classification_report(spark: SparkSession, tables_dir: str) -> DataFram
     the best-F1 threshold."""
     pairs = _pairs(spark, tables_dir)
     return evaluation.classification_report(pairs, _best_threshold(pairs))
-
-
-# ---------------------------------------------------------------- scorecard batch
-
-def rule_scored_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Employees scored by the scorecard: code, the nine inputs, probability
-    and band (no 0/1 decision)."""
-    frame = employees_with_departments(spark, tables_dir)
-    scored = frame.withColumn("churn_probability", rule_score())
-    return scored.select("employee_code", *features.RAW_INPUTS, "churn_probability",
-                         risk_label(F.col("churn_probability")).alias("churn_risk_label"))

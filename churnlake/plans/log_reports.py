@@ -311,7 +311,7 @@ def probability_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PROBABILITY_HISTOGRAM_SQL = f"""
-SELECT bin, bin / 20.0 AS lower, (bin + 1) / 20.0 AS upper, count(*) AS predictions FROM (
+SELECT bin, bin / 20.0::DOUBLE AS lower, (bin + 1) / 20.0::DOUBLE AS upper, count(*) AS predictions FROM (
   SELECT least(floor(churn_probability * 20), 19)::INTEGER AS bin FROM prediction_logs
   WHERE prediction_source = 'batch' AND NOT {_nan("churn_probability")})
 GROUP BY bin

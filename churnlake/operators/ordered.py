@@ -21,22 +21,32 @@ BUCKET_COL = "_range_bucket"
 # A range holds about this many rows; one task sorts it comfortably.
 DEFAULT_ROWS_PER_RANGE = 2_000_000
 # Upper bound on the number of ranges, so the cut points stay a short literal.
-MAX_RANGES = 2048
+MAX_RANGES = 1024
+
+
+def _range_plan(df: DataFrame, column: str, rows: int | None,
+                rows_per_range: int) -> tuple[int, list[float]]:
+    """Row count and cut points, from a single aggregation: the count and a
+    quantile sketch on a fixed grid are computed together, and the grid is
+    thinned to the number of ranges the count calls for."""
+    grid = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
+    agg = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.percentile_approx(F.col(column).cast("double"), grid, 4 * MAX_RANGES).alias("q"))
+    row = agg.first()
+    n = int(row["n"]) if rows is None else rows
+    ranges = min(MAX_RANGES, math.ceil(n / rows_per_range)) if n else 1
+    if ranges <= 1 or row["q"] is None:
+        return n, []
+    step = MAX_RANGES / ranges
+    picked = [row["q"][int(round(i * step)) - 1] for i in range(1, ranges)]
+    return n, sorted({float(c) for c in picked if c is not None and not math.isnan(c)})
 
 
 def range_cut_points(df: DataFrame, column: str, rows: int,
                      rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> list[float]:
-    """Approximate quantile cut points splitting ``column`` into ranges.
-
-    Returns at most MAX_RANGES - 1 sorted distinct values; an empty list when
-    one range suffices.
-    """
-    ranges = min(MAX_RANGES, math.ceil(rows / rows_per_range)) if rows else 1
-    if ranges <= 1:
-        return []
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.approxQuantile(column, probs, 1.0 / (4 * ranges))
-    return sorted({float(c) for c in cuts if c is not None and not math.isnan(c)})
+    """Approximate quantile cut points splitting ``column`` into ranges of
+    about ``rows_per_range`` rows; an empty list when one range suffices."""
+    return _range_plan(df, column, rows, rows_per_range)[1]
 
 
 def range_bucket(value: Column, cuts: Sequence[float]) -> Column:
@@ -59,19 +69,20 @@ def totals_before(df: DataFrame, order_by: Sequence[str], values: Sequence[str],
     already knows it.
     """
     order_by, values, partition_by = list(order_by), list(values), list(partition_by)
-    if rows is None:
-        rows = df.count()
-    cuts = range_cut_points(df, order_by[0], rows, rows_per_range)
-    banded = df.withColumn(BUCKET_COL, range_bucket(F.col(order_by[0]), cuts))
+    if rows is not None and rows <= rows_per_range:
+        cuts: list[float] = []
+    else:
+        rows, cuts = _range_plan(df, order_by[0], rows, rows_per_range)
+    ranged = df.withColumn(BUCKET_COL, range_bucket(F.col(order_by[0]), cuts))
     within = Window.partitionBy(*partition_by, BUCKET_COL).orderBy(*order_by) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    banded = banded.withColumns({
+    banded = ranged.withColumns({
         f"{v}{suffix}": F.coalesce(F.sum(v).over(within), F.lit(0)) for v in values})
     if not cuts:
         return banded.drop(BUCKET_COL)
     # One row per (group, range): small, so the offsets join is cheap and the
     # adaptive planner broadcasts it once it sees the size.
-    totals = banded.groupBy(*partition_by, BUCKET_COL).agg(
+    totals = ranged.groupBy(*partition_by, BUCKET_COL).agg(
         *[F.sum(v).alias(f"_range_total_{v}") for v in values])
     earlier = Window.partitionBy(*partition_by).orderBy(BUCKET_COL) \
         .rowsBetween(Window.unboundedPreceding, -1)

@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 from churnlake.operators import preprocess
 from churnlake.operators.features import training_frame
 from churnlake.operators.split import stratified_split as split_rows
+from churnlake.session import ensure_checkpoint_dir
 from churnlake.sources.tables import load_departments, load_employees
 
 
 def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return training_frame(load_employees(spark, tables_dir), load_departments(spark, tables_dir))
+    """The training frame written once to the checkpoint folder: every
+    statistic below reads it again, and a lost executor re-reads it instead
+    of recomputing the join and the salary ranking."""
+    ensure_checkpoint_dir(spark)
+    frame = training_frame(load_employees(spark, tables_dir), load_departments(spark, tables_dir))
+    return frame.checkpoint(eager=True)
 
 
 def numeric_medians(spark: SparkSession, tables_dir: str) -> DataFrame:

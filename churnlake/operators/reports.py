@@ -119,6 +119,43 @@ def top_risk_department(log: DataFrame) -> DataFrame:
             .select("department_name", round_half_away(F.col("_m")).alias("mean_probability")))
 
 
+# ---------------------------------------------------------------- shared cells
+
+def report_cells(log: DataFrame) -> DataFrame:
+    """Rows, probability sum and probability count per (department, band):
+    one small aggregate from which KPIs, band counts and department rankings
+    all follow, so a report needs a single shuffle of the log for them."""
+    p = nan_to_null(F.col(P))
+    return log.groupBy("department_name", "churn_risk_label").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(p).alias("p_sum"), F.count(p).alias("p_n"))
+
+
+def kpis_from_cells(cells: DataFrame, department: str = "All") -> DataFrame:
+    return cells.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("predictions"),
+        F.coalesce(round_half_away(F.sum("p_sum") / F.sum("p_n")), F.lit(0.0)).alias("mean_probability"),
+        F.coalesce(F.sum(F.when(F.col("churn_risk_label") == "high", F.col("n"))), F.lit(0))
+        .cast("long").alias("high_count"),
+    ).withColumn("department", F.lit(department))
+
+
+def band_counts_from_cells(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("churn_risk_label").agg(F.sum("n").cast("long").alias("predictions")) \
+        .orderBy(F.col("predictions").desc(), F.col("churn_risk_label"))
+
+
+def department_risk_from_cells(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("department_name").agg(
+        (F.sum("p_sum") / F.sum("p_n")).alias("mean_probability"),
+        F.sum("n").cast("long").alias("predictions"),
+    ).orderBy(F.col("mean_probability").desc_nulls_last(), F.col("department_name"))
+
+
+def department_volume_from_cells(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("department_name").agg(F.sum("n").cast("long").alias("predictions")) \
+        .orderBy(F.col("predictions").desc(), F.col("department_name"))
+
+
 # ---------------------------------------------------------------- contrasts
 
 @dataclass(frozen=True)

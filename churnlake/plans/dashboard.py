@@ -25,15 +25,20 @@ def risk_report(log: DataFrame, risk: str = reports.ALL, department: str = repor
     api = reports.api_log(log)
     filtered = reports.filter_predictions(batch, risk, department, min_probability)
     label = department if department != reports.ALL else "All"
+    # Four panels per slice share one (department, band) aggregate; Spark
+    # plans its shuffle once and reuses it for every panel.
+    cells = reports.report_cells(filtered)
+    api_cells = reports.report_cells(api)
     return {
-        "summary_kpis": reports.summary_kpis(filtered, label),
-        "risk_band_counts": reports.risk_label_counts(filtered),
-        "department_average_risk": reports.department_avg_risk(filtered),
-        "department_volume": reports.department_volume(filtered),
+        "summary_kpis": reports.kpis_from_cells(cells, label),
+        "risk_band_counts": reports.band_counts_from_cells(cells),
+        "department_average_risk": reports.department_risk_from_cells(cells),
+        "department_volume": reports.department_volume_from_cells(cells),
         "probability_histogram": reports.probability_histogram(filtered),
         "department_options": reports.distinct_departments(batch),
-        "api_kpis": reports.api_kpis(api),
-        "api_risk_band_counts": reports.risk_label_counts(api),
+        "api_kpis": reports.kpis_from_cells(api_cells).select("predictions", "high_count",
+                                                              "mean_probability"),
+        "api_risk_band_counts": reports.band_counts_from_cells(api_cells),
         "insights": reports.insights(filtered),
         "top_risk": reports.top_risk(filtered, 10),
         "recent_api": reports.recent_predictions(api, 10),

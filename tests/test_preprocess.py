@@ -97,3 +97,13 @@ def test_design_matrix_rows(spark, sf0001):
     assert m.count() == employees * width
     per_employee = m.where(f"position >= 9 AND position < {width - 1}").groupBy("employee_code").sum("value")
     assert normalise(per_employee.select("sum(value)").distinct().collect()) == [(3.0,)]
+
+
+def test_model_category_stats_agree_with_queries(spark, sf001):
+    frame = model_prep._frame(spark, sf001)
+    modes, cats = preprocess.categorical_stats(frame)
+    assert modes == {r.feature: r.mode for r in model_prep.categorical_modes(spark, sf001).collect()}
+    listed = {}
+    for r in model_prep.one_hot_categories(spark, sf001).collect():
+        listed.setdefault(r.feature, []).append(r.category)
+    assert cats == listed

@@ -60,9 +60,12 @@ def salary_pct_in_dept(df: DataFrame, mode: str = POPULATION,
         return df.withColumn(out, F.lit(0.5))
     if mode != POPULATION:
         raise ValueError(f"unknown mode {mode!r}")
-    keyed = df.where(F.col(department).isNotNull() & F.col(salary).isNotNull()
-                     & ~F.isnan(F.col(salary)))
-    counts = keyed.groupBy(department, salary).agg(F.count(F.lit(1)).alias("_n"))
+    # One aggregate per (department, salary), null keys included, serves both
+    # the ranking and the total row count (the one-row rule), so the input is
+    # shuffled once.
+    all_counts = df.groupBy(department, salary).agg(F.count(F.lit(1)).alias("_n"))
+    counts = all_counts.where(F.col(department).isNotNull() & F.col(salary).isNotNull()
+                              & ~F.isnan(F.col(salary)))
     ranked = totals_before(counts, order_by=[salary], values=["_n"],
                            partition_by=[department])
     dept_sizes = counts.groupBy(department).agg(F.sum("_n").alias("_dept_n"))
@@ -70,7 +73,7 @@ def salary_pct_in_dept(df: DataFrame, mode: str = POPULATION,
            .select(F.col(department).alias("_pd"), F.col(salary).alias("_ps"),
                    ((F.col("_n_before") + (F.col("_n") + 1) / 2.0) / F.col("_dept_n"))
                    .alias("_pct")))
-    total_rows = df.select(F.count(F.lit(1))).scalar()
+    total_rows = all_counts.select(F.sum("_n")).scalar()
     joined = df.join(pct, (F.col(department) == F.col("_pd")) & (F.col(salary) == F.col("_ps")),
                      "left")
     value = F.when(total_rows == 1, F.lit(0.5)).otherwise(F.col("_pct"))

@@ -300,6 +300,48 @@ def browse_predictions(log: DataFrame, column: str | None = None, value=None,
     return _ranked(window, order, "position", offset=start).orderBy("position")
 
 
+# ---------------------------------------------------------------- trends
+
+def job_title_risk(log: DataFrame) -> DataFrame:
+    """Rows, mean probability and high-band rows per exact job title, ranked
+    by mean (ties by title).  The rank window sees one row per title."""
+    per_title = log.groupBy("job_title").agg(
+        F.count(F.lit(1)).alias("predictions"),
+        mean_skipping_nan(F.col(P)).alias("mean_probability"),
+        F.count_if(F.col("churn_risk_label") == F.lit("high")).alias("high_count"))
+    order = [F.col("mean_probability").desc_nulls_last(), F.col("job_title")]
+    return per_title.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")) \
+        .orderBy("rank")
+
+
+def monthly_volume(log: DataFrame) -> DataFrame:
+    """Rows, mean probability and high-band share per calendar month of
+    created_at; a late row counts in the month it carries."""
+    month = F.date_trunc("month", F.col("created_at")).cast("date").alias("month")
+    return log.groupBy(month).agg(
+        F.count(F.lit(1)).alias("predictions"),
+        mean_skipping_nan(F.col(P)).alias("mean_probability"),
+        (F.count_if(F.col("churn_risk_label") == F.lit("high")) / F.count(F.lit(1)))
+        .alias("high_share")).orderBy("month")
+
+
+def run_drift(batch: DataFrame) -> DataFrame:
+    """Per batch run: mean probability and high-band share, and their change
+    from the previous run.  The lag runs over one row per run."""
+    runs = batch.groupBy("created_at").agg(
+        F.count(F.lit(1)).alias("predictions"),
+        mean_skipping_nan(F.col(P)).alias("mean_probability"),
+        (F.count_if(F.col("churn_risk_label") == F.lit("high")) / F.count(F.lit(1)))
+        .alias("high_share"))
+    previous = Window.orderBy("created_at")
+    return runs.select(
+        "created_at", "predictions", "mean_probability", "high_share",
+        (F.col("mean_probability") - F.lag("mean_probability").over(previous))
+        .alias("mean_change"),
+        (F.col("high_share") - F.lag("high_share").over(previous)).alias("high_share_change"),
+    ).orderBy("created_at")
+
+
 # ---------------------------------------------------------------- runs and audits
 
 def batch_run_summary(batch: DataFrame) -> DataFrame:

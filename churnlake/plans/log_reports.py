@@ -347,3 +347,50 @@ API_RISK_BAND_COUNTS_SQL = """
 SELECT churn_risk_label, count(*) AS predictions FROM prediction_logs
 WHERE prediction_source = 'api' GROUP BY churn_risk_label
 """
+
+
+def job_title_risk_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch predictions per exact job title: volume, mean probability, high
+    band rows and rank by mean probability."""
+    return reports.job_title_risk(_batch(spark, tables_dir))
+
+
+JOB_TITLE_RISK_RANKING_SQL = f"""
+WITH t AS (
+  SELECT job_title, count(*) AS predictions, avg({_num("churn_probability")}) AS mean_probability,
+         count_if(churn_risk_label = 'high') AS high_count
+  FROM prediction_logs WHERE prediction_source = 'batch' GROUP BY job_title)
+SELECT *, row_number() OVER (ORDER BY mean_probability DESC NULLS LAST, job_title)::INTEGER AS rank FROM t
+"""
+
+
+def monthly_api_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API predictions per calendar month: volume, mean probability and the
+    share in the high band."""
+    return reports.monthly_volume(_api(spark, tables_dir))
+
+
+MONTHLY_API_VOLUME_SQL = f"""
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS predictions,
+       avg({_num("churn_probability")}) AS mean_probability,
+       count_if(churn_risk_label = 'high') / count(*) AS high_share
+FROM prediction_logs WHERE prediction_source = 'api' GROUP BY 1
+"""
+
+
+def batch_run_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch run: mean probability and high share, and their change from
+    the previous run, to spot shifts between scoring runs."""
+    return reports.run_drift(_batch(spark, tables_dir))
+
+
+BATCH_RUN_DRIFT_SQL = f"""
+WITH r AS (
+  SELECT created_at, count(*) AS predictions, avg({_num("churn_probability")}) AS mean_probability,
+         count_if(churn_risk_label = 'high') / count(*) AS high_share
+  FROM prediction_logs WHERE prediction_source = 'batch' GROUP BY created_at)
+SELECT created_at, predictions, mean_probability, high_share,
+       mean_probability - lag(mean_probability) OVER (ORDER BY created_at) AS mean_change,
+       high_share - lag(high_share) OVER (ORDER BY created_at) AS high_share_change
+FROM r
+"""

@@ -87,3 +87,30 @@ def load_prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "score_requests")
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, schema: T.StructType,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int = 1,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a database table (e.g. the operational PostgreSQL tables) in
+    parallel slices of a numeric key, then enforce the declared schema.
+
+    Spark issues ``num_partitions`` range queries on ``partition_column``;
+    bounds only shape the slices, no row is filtered out.  Columns are cast
+    to the declared types and a missing column raises SchemaMismatch.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        if lower_bound is None or upper_bound is None:
+            raise ValueError("partitioned reads need lower_bound and upper_bound")
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(num_partitions)))
+    df = reader.load()
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise SchemaMismatch(f"{table}: missing columns {', '.join(missing)}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

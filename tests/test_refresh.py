@@ -102,3 +102,22 @@ def test_refresh_quarantines_and_keeps_codes_unique(spark, sf0001):
     assert kept.join(bad, "employee_code").count() == 0
     assert set(r.rule for r in quarantine.select("rule").distinct().collect()) <= {
         "unique", "not_null", "max_length"}
+
+
+REMAINING_SQL = """
+WITH x AS (SELECT DISTINCT * FROM hr_extract),
+v AS (SELECT employee_code, count(*) AS versions FROM x GROUP BY employee_code)
+SELECT count(*) FROM x JOIN v USING (employee_code)
+WHERE versions = 1 AND first_name IS NOT NULL AND last_name IS NOT NULL AND hire_date IS NOT NULL
+  AND department_name IS NOT NULL AND job_title IS NOT NULL AND salary IS NOT NULL
+  AND length(employee_code) <= 50 AND length(first_name) <= 100 AND length(last_name) <= 100
+  AND length(job_title) <= 100 AND coalesce(length(gender), 0) <= 20
+"""
+
+
+def test_refresh_keeps_exactly_the_clean_codes(spark, sf001):
+    extract = spark.read.parquet(os.path.join(sf001, "hr_extract.parquet"))
+    departments = dept_ops.ensure_departments(
+        spark.read.parquet(os.path.join(sf001, "departments.parquet")), extract)
+    employees, _ = refresh.refreshed_employees(extract, departments)
+    assert employees.count() == duck(sf001).execute(REMAINING_SQL).fetchone()[0]

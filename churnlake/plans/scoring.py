@@ -9,7 +9,9 @@ percentile at 0.5 so each request scores alone.
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
+import posixpath
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -82,26 +84,42 @@ def _publish_reporting(scored: DataFrame, log: str, run_id: str) -> None:
         LOGGER.warning("batch run %s not published: %s", run_id, exc)
 
 
+def scores_root(spark: SparkSession, tables_dir: str) -> str:
+    """Per-run employee scores (with the employee code the log does not keep)."""
+    return workspace(spark, "lake", dataset_key(tables_dir), "employee_scores")
+
+
+def _score_once_and_publish(spark: SparkSession, tables_dir: str, scored: DataFrame,
+                            run: str) -> DataFrame:
+    """Write the run's scores once, append the log from them, and return them:
+    scoring (model inference included) runs a single time."""
+    root = scores_root(spark, tables_dir)
+    publish_partition(scored, root, {"run_id": run})
+    stored = spark.read.parquet(posixpath.join(root, f"run_id={run}"))
+    _publish_reporting(stored, log_root(spark, tables_dir), run)
+    return stored.select(*scored.columns)
+
+
 def rule_score_employees(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Score every employee with the scorecard, append the run to the lake
     log with source 'batch', and return the scored rows."""
     scored = score_population(rule_scorer, load_employees(spark, tables_dir),
                               load_departments(spark, tables_dir))
     run = run_id or "rule-" + snapshot_run_id(spark, tables_dir, "employees", "departments")
-    _publish_reporting(scored, log_root(spark, tables_dir), run)
-    return scored
+    return _score_once_and_publish(spark, tables_dir, scored, run)
 
 
 def batch_score_employees(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Score every employee with the trained model (training one first when
     none is saved), append the run to the lake log and return the rows."""
     from churnlake.plans.training import model_scorer, trained_model
-    model, _ = trained_model(spark, tables_dir)
+    model, meta = trained_model(spark, tables_dir)
     scored = score_population(model_scorer(model), load_employees(spark, tables_dir),
                               load_departments(spark, tables_dir))
-    run = run_id or "model-" + snapshot_run_id(spark, tables_dir, "employees", "departments")
-    _publish_reporting(scored, log_root(spark, tables_dir), run)
-    return scored
+    model_id = hashlib.sha1(json.dumps(meta.get("run", {}), sort_keys=True).encode()).hexdigest()[:8]
+    run = run_id or f"model-{model_id}-" + snapshot_run_id(spark, tables_dir, "employees",
+                                                           "departments")
+    return _score_once_and_publish(spark, tables_dir, scored, run)
 
 
 # ---------------------------------------------------------------- requests
@@ -135,13 +153,17 @@ def rule_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered request row with its rejection reason or parsed
-    inputs; rejected rows are also written to the quarantine table."""
+    inputs.  The result is written once, split by status; its 'rejected'
+    part is the quarantine table, and the returned rows are read back from
+    it, so bodies are parsed a single time."""
     validated = request_ops.validate_requests(load_score_requests(spark, tables_dir))
-    rejected = validated.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason")
+    columns = ["request_id", "received_at", "reason", *request_ops.REQUEST_INPUTS]
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
     run = "validate-" + snapshot_run_id(spark, tables_dir, "score_requests")
-    publish_partition(rejected, quarantine_root(spark, tables_dir, "score_requests"),
-                      {"run_id": run})
-    return validated.select("request_id", "received_at", "reason", *request_ops.REQUEST_INPUTS)
+    root = quarantine_root(spark, tables_dir, "request_validation")
+    publish_partition(validated.select(*columns, status.alias("status")), root, {"run_id": run},
+                      ["status"])
+    return spark.read.parquet(posixpath.join(root, f"run_id={run}")).select(*columns)
 
 
 def rejection_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

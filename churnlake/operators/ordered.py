@@ -20,6 +20,9 @@ BUCKET_COL = "_range_bucket"
 
 # A range holds about this many rows; one task sorts it comfortably.
 DEFAULT_ROWS_PER_RANGE = 2_000_000
+# Inputs the optimizer estimates below this size (from file sizes, without
+# running anything) are ranked in one range; there is no sizing job for them.
+SMALL_INPUT_BYTES = 8 * 1024 * 1024
 # Upper bound on the number of ranges, so the cut points stay a short literal.
 MAX_RANGES = 1024
 
@@ -49,6 +52,11 @@ def range_cut_points(df: DataFrame, column: str, rows: int,
     return _range_plan(df, column, rows, rows_per_range)[1]
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def range_bucket(value: Column, cuts: Sequence[float]) -> Column:
     """Index of the range holding ``value``: the number of cut points <= it."""
     if not cuts:
@@ -69,7 +77,10 @@ def totals_before(df: DataFrame, order_by: Sequence[str], values: Sequence[str],
     already knows it.
     """
     order_by, values, partition_by = list(order_by), list(values), list(partition_by)
-    if rows is not None and rows <= rows_per_range:
+    # Without a count, an input estimated below both SMALL_INPUT_BYTES and 8
+    # bytes per row of one range cannot need a second range.
+    if (rows is not None and rows <= rows_per_range) or \
+            (rows is None and estimated_bytes(df) <= min(SMALL_INPUT_BYTES, 8 * rows_per_range)):
         cuts: list[float] = []
     else:
         rows, cuts = _range_plan(df, order_by[0], rows, rows_per_range)

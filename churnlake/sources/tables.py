@@ -47,17 +47,33 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Files whose stored schema was already checked, by (path, size, change time);
+# a rewritten file has a new change time and is checked again.
+_VERIFIED: set[tuple[str, int, int, str]] = set()
+
+
+def _file_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath)
+    return int(status.getLen()), int(status.getModificationTime())
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                schema: T.StructType | None = None, verify: bool = True) -> DataFrame:
     """Read one table with its declared schema.
 
     With ``verify`` the file footer is compared with the declaration first
     (a metadata read, no data scan) and a mismatch raises SchemaMismatch.
+    A file already checked unchanged is not read again.
     """
     schema = schema or schemas.TABLE_SCHEMAS[name]
     path = table_path(tables_dir, name)
     if verify:
-        check_schema(spark.read.parquet(path).schema, schema, name)
+        key = (path, *_file_stamp(spark, path), schema.json())
+        if key not in _VERIFIED:
+            check_schema(spark.read.parquet(path).schema, schema, name)
+            _VERIFIED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 

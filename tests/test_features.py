@@ -63,3 +63,12 @@ def test_engagement_x_overtime_null_propagates(spark):
                                "engagement_score double, overtime_hours_monthly double")
     vals = [r.engagement_x_overtime for r in features.add_features(df).collect()]
     assert vals[0] == pytest.approx(25.2) and vals[1] is None
+
+
+def test_small_range_size_really_splits(spark):
+    from churnlake.operators import ordered
+    df = spark.createDataFrame([(float(i),) for i in range(500)], "v double")
+    cuts = ordered.range_cut_points(df, "v", 500, rows_per_range=50)
+    assert len(cuts) >= 5
+    out = ordered.totals_before(df.withColumn("one", df.v * 0 + 1), ["v"], ["one"], rows_per_range=50)
+    assert sorted((r.v, r.one_before) for r in out.collect()) == [(float(i), i) for i in range(500)]

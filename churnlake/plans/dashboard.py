@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.operators import reports
+from churnlake.session import ensure_checkpoint_dir
 from churnlake.sources.tables import load_prediction_log
 
 
@@ -25,10 +26,12 @@ def risk_report(log: DataFrame, risk: str = reports.ALL, department: str = repor
     api = reports.api_log(log)
     filtered = reports.filter_predictions(batch, risk, department, min_probability)
     label = department if department != reports.ALL else "All"
-    # Four panels per slice share one (department, band) aggregate; Spark
-    # plans its shuffle once and reuses it for every panel.
-    cells = reports.report_cells(filtered)
-    api_cells = reports.report_cells(api)
+    # Four panels per slice share one small (department, band) aggregate.
+    # It is checkpointed (a few rows per department) so the log is scanned
+    # once for all four instead of once per panel.
+    ensure_checkpoint_dir(log.sparkSession)
+    cells = reports.report_cells(filtered).checkpoint(eager=True)
+    api_cells = reports.report_cells(api).checkpoint(eager=True)
     return {
         "summary_kpis": reports.kpis_from_cells(cells, label),
         "risk_band_counts": reports.band_counts_from_cells(cells),

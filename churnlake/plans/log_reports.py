@@ -2,7 +2,7 @@
 
 The batch log is the rows with prediction_source 'batch', the API log those
 with 'api'.  Reports count predictions, not people: re-appended runs count
-every time.  A reference SQL statement (DuckDB dialect, tables as views)
+every time.  A check SQL statement (DuckDB dialect, tables as views)
 sits beside each job whose result it states exactly; the test suite compares
 the two.
 """
@@ -17,12 +17,12 @@ from churnlake.sources.tables import load_departments, load_prediction_log
 
 
 def _nan(col: str) -> str:
-    """Reference-SQL test for NaN that also catches NaNs DuckDB's isnan misses."""
+    """Check-SQL test for NaN that also catches NaNs DuckDB's isnan misses."""
     return f"coalesce(lower(CAST({col} AS VARCHAR)) IN ('nan', '-nan'), false)"
 
 
 def _num(col: str) -> str:
-    """Reference-SQL value with NaN read as null."""
+    """Check-SQL value with NaN read as null."""
     return f"(CASE WHEN {_nan(col)} THEN NULL ELSE {col} END)"
 
 

@@ -1,4 +1,4 @@
-"""Employee jobs against reference SQL and brute-force definitions."""
+"""Employee jobs against check SQL and brute-force definitions."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ FROM f
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_check_sql(spark, sf001, name):
     got = getattr(employee_reports, name)(spark, sf001)
     expected = duck(sf001).execute(getattr(employee_reports, name.upper() + "_SQL"))
     assert got.columns == [d[0] for d in expected.description]

@@ -1,4 +1,4 @@
-"""Prediction-log reports against their reference SQL, plus edge cases."""
+"""Prediction-log reports against their check SQL, plus edge cases."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ SQL_JOBS = sorted(n[:-4].lower() for n in dir(log_reports)
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_check_sql(spark, sf001, name):
     got = getattr(log_reports, name)(spark, sf001)
     expected = duck(sf001).execute(getattr(log_reports, name.upper() + "_SQL"))
     assert got.columns == [d[0] for d in expected.description]

@@ -49,3 +49,14 @@ def test_unseen_values_and_nulls_score(spark, sf0001):
     p = training.predict_proba(model, odd).first().churn_probability
     assert 0.0 <= p <= 1.0
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_bulk_model_scoring_rows_and_bands(spark, sf0001):
+    from churnlake.functions.scoring import risk_label
+    from churnlake.plans import scoring
+    employees, departments = load_employees(spark, sf0001), load_departments(spark, sf0001)
+    model = training.fit_churn_model(training_frame(employees, departments), FEW_TREES)
+    scored = scoring.score_population(training.model_scorer(model), employees, departments)
+    joined = employees.join(departments, employees.department_id == departments.id).count()
+    assert scored.count() == joined == scored.select("employee_code").distinct().count()
+    assert scored.where(risk_label(F.col("churn_probability")) != F.col("churn_risk_label")).count() == 0

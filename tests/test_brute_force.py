@@ -129,3 +129,48 @@ def test_modes_by_hand(spark, sf001):
         counts = Counter(v for v in frame[feature] if v is not None)
         best = max(counts.values())
         assert mode == min((v for v, c in counts.items() if c == best), key=lambda s: s.encode())
+
+
+def test_insights_by_hand(spark, sf001):
+    batch = [r for r in _table(sf001, "prediction_logs") if r["prediction_source"] == "batch"]
+
+    def num(v):
+        return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+
+    def mean(rows):
+        ps = [num(r["churn_probability"]) for r in rows if num(r["churn_probability"]) is not None]
+        return sum(ps) / len(ps) if ps else None
+
+    by_dept = defaultdict(list)
+    for r in batch:
+        by_dept[r["department_name"]].append(r)
+    means = {d: mean(rows) for d, rows in by_dept.items()}
+    top = min(means, key=lambda d: (-means[d], d.encode()))
+    expected = [("top_department", top)]
+    cohorts = [
+        ("engagement", lambda r: num(r["engagement_score"]) is not None and r["engagement_score"] < 3,
+         lambda r: num(r["engagement_score"]) is not None and r["engagement_score"] >= 4),
+        ("overtime", lambda r: num(r["overtime_hours_monthly"]) is not None and r["overtime_hours_monthly"] > 20,
+         lambda r: num(r["overtime_hours_monthly"]) is not None and r["overtime_hours_monthly"] <= 10),
+        ("salary", lambda r: num(r["salary"]) is not None and r["salary"] < 40000,
+         lambda r: num(r["salary"]) is not None and r["salary"] > 70000),
+        ("promotion", lambda r: r["promoted_last_2y"] is False, lambda r: r["promoted_last_2y"] is True),
+    ]
+    for name, exposed, comparison in cohorts:
+        a, b = mean([r for r in batch if exposed(r)]), mean([r for r in batch if comparison(r)])
+        if a is not None and b is not None and a > b:
+            expected.append((name, None))
+    got = log_reports.churn_insights(spark, sf001).collect()
+    assert [(r.insight, r.department_name) for r in got] == expected
+    assert [r.position for r in got] == list(range(1, len(expected) + 1))
+    assert got[0].value == pytest.approx(round(means[top], 4), abs=1e-4)
+
+
+def test_approx_medians_rank_error(spark, sf001):
+    frame = model_prep._frame(spark, sf001).toPandas()
+    for r in model_prep.approx_numeric_medians(spark, sf001).collect():
+        values = sorted(v for v in frame[r.feature] if v is not None and not math.isnan(v))
+        n = len(values)
+        positions = [i + 1 for i, v in enumerate(values) if v == r.median]
+        assert positions, r.feature
+        assert min(abs(p - n / 2) for p in positions) <= 0.001 * n, r.feature

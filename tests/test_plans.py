@@ -46,3 +46,12 @@ def test_filters_set_to_all_are_omitted(spark, sf0001):
     assert reports.filter_predictions(log).count() == log.count()
     plan = reports.filter_predictions(log, "high")._jdf.queryExecution().optimizedPlan().toString()
     assert "churn_risk_label" in plan and "department_name = " not in plan
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
+    from churnlake import cli
+    out = str(tmp_path / "ranking")
+    cli.main(["rule_department_risk_ranking", sf0001, "--output", out])
+    written = spark.read.parquet(out)
+    assert written.count() == employee_reports.rule_department_risk_ranking(spark, sf0001).count()
+    assert "train_churn_model" in cli.jobs() and len(cli.jobs()) >= 60

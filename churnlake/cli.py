@@ -90,6 +90,7 @@ def jobs() -> dict[str, Job]:
         "job_title_risk_ranking": log_reports.job_title_risk_ranking,
         "monthly_api_volume": log_reports.monthly_api_volume,
         "batch_run_drift": log_reports.batch_run_drift,
+        "model_scorecard_agreement": scoring.model_scorecard_agreement,
     }
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.functions.numeric import round_half_away
-from churnlake.functions.scoring import SERVING_THRESHOLD, predicted_label, risk_label
+from churnlake.functions.scoring import SERVING_THRESHOLD, predicted_label, risk_label, rule_score
 from churnlake.operators import features
 from churnlake.operators import requests as request_ops
 from churnlake.operators.scorecard import rule_scorer
@@ -122,6 +122,33 @@ def batch_score_employees(spark: SparkSession, tables_dir: str, run_id: str | No
     return _score_once_and_publish(spark, tables_dir, scored, run)
 
 
+def band_agreement(scorer: Scorer, employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per department: employees, how many get the same band from ``scorer``
+    as from the scorecard, that share, and both mean scores.  Both scores
+    come from the same featured rows, so no join is needed."""
+    frame = features.employee_frame(employees, departments, with_label=False)
+    frame = features.add_features(frame, features.POPULATION)
+    scored = scorer(frame).withColumn("_rule", rule_score())
+    same = risk_label(F.col("churn_probability")) == risk_label(F.col("_rule"))
+    return scored.groupBy("department_name").agg(
+        F.count(F.lit(1)).alias("employees"),
+        F.count_if(same).alias("same_band"),
+        (F.count_if(same) / F.count(F.lit(1))).alias("agreement"),
+        F.avg("churn_probability").alias("mean_model_probability"),
+        F.avg("_rule").alias("mean_rule_score"),
+    ).orderBy("department_name")
+
+
+def model_scorecard_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the trained model and the fixed scorecard put an employee in
+    the same risk band, per department (trains a model first if none is
+    saved)."""
+    from churnlake.plans.training import model_scorer, trained_model
+    model, _ = trained_model(spark, tables_dir)
+    return band_agreement(model_scorer(model), load_employees(spark, tables_dir),
+                          load_departments(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- requests
 
 def answer_requests(scorer: Scorer, valid: DataFrame,

@@ -60,3 +60,16 @@ def test_bulk_model_scoring_rows_and_bands(spark, sf0001):
     joined = employees.join(departments, employees.department_id == departments.id).count()
     assert scored.count() == joined == scored.select("employee_code").distinct().count()
     assert scored.where(risk_label(F.col("churn_probability")) != F.col("churn_risk_label")).count() == 0
+
+
+def test_band_agreement_with_scorecard(spark, sf0001):
+    from churnlake.operators.scorecard import rule_scorer
+    from churnlake.plans import scoring
+    employees, departments = load_employees(spark, sf0001), load_departments(spark, sf0001)
+    same = {r.department_name: r for r in
+            scoring.band_agreement(rule_scorer, employees, departments).collect()}
+    assert all(r.same_band == r.employees and r.agreement == 1.0 for r in same.values())
+    model = training.fit_churn_model(training_frame(employees, departments), FEW_TREES)
+    rows = scoring.band_agreement(training.model_scorer(model), employees, departments).collect()
+    assert sum(r.employees for r in rows) == sum(r.employees for r in same.values())
+    assert all(0.0 <= r.agreement <= 1.0 for r in rows)

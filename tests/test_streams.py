@@ -63,3 +63,16 @@ def test_monitor_matches_kpis_and_survives_restart(spark, sf0001, tmp_path):
         .groupBy("prediction_source", "department_name", "churn_risk_label").count()
     assert normalise(table.select("prediction_source", "department_name", "churn_risk_label",
                                   "predictions").collect()) == normalise(direct.collect())
+
+
+def test_bounded_state_stream_answers_every_request_once(spark, sf0001, tmp_path):
+    src = str(tmp_path / "in")
+    _split_table(sf0001, "score_requests", src, 4)
+    out, log, ck = str(tmp_path / "out"), str(tmp_path / "log"), str(tmp_path / "ck")
+    requests_stream.start_request_scoring(
+        spark, src, rule_scorer, out, log, ck, available_now=True, max_files_per_trigger=1,
+        state_retention="40 days").awaitTermination()
+    answers = requests_stream.current_answers(spark, out)
+    batch = scoring.rule_score_requests(spark, sf0001)
+    assert normalise(answers.collect()) == normalise(batch.collect())
+    assert read_prediction_log(spark, log).count() == batch.count()

@@ -91,6 +91,7 @@ def jobs() -> dict[str, Job]:
         "monthly_api_volume": log_reports.monthly_api_volume,
         "batch_run_drift": log_reports.batch_run_drift,
         "model_scorecard_agreement": scoring.model_scorecard_agreement,
+        "department_attrition_by_hire_year": employee_reports.department_attrition_by_hire_year,
     }
 
 

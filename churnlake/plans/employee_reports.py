@@ -255,3 +255,22 @@ def rule_classification_report(spark: SparkSession, tables_dir: str) -> DataFram
     the best-F1 threshold."""
     pairs = _pairs(spark, tables_dir)
     return evaluation.classification_report(pairs, _best_threshold(pairs))
+
+
+def department_attrition_by_hire_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount, leavers and attrition rate per department and hire year,
+    to see which tenure cohorts of which departments are leaving."""
+    frame = employees_with_departments(spark, tables_dir, keep=("employee_code", "hire_date"))
+    return frame.groupBy("department_name", F.year("hire_date").alias("hire_year")).agg(
+        F.count(F.lit(1)).alias("employees"),
+        F.count_if(F.col("attrition_flag")).alias("leavers"),
+    ).withColumn("attrition_rate", F.col("leavers") / F.col("employees")) \
+        .orderBy("department_name", "hire_year")
+
+
+DEPARTMENT_ATTRITION_BY_HIRE_YEAR_SQL = """
+SELECT d.department_name, year(e.hire_date) AS hire_year, count(*) AS employees,
+       count_if(e.attrition_flag) AS leavers, count_if(e.attrition_flag) / count(*) AS attrition_rate
+FROM employees e JOIN departments d ON e.department_id = d.id
+GROUP BY 1, 2
+"""

@@ -7,6 +7,10 @@ import posixpath
 from pyspark.sql import SparkSession
 
 WORKSPACE_NAME = "churnlake"
+# Version of the on-disk layout of lake tables, models and stream state.  It
+# changes whenever that layout does, so state written by an older layout is
+# never read by newer code.
+LAYOUT_VERSION = "layout-2"
 
 
 def build_session(master: str | None = None, app_name: str = "churnlake",
@@ -52,7 +56,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, *parts: str) -> str:
     """A path under the jobs' working folder inside the shared root."""
-    return posixpath.join(shared_root(spark), WORKSPACE_NAME, *parts)
+    return posixpath.join(shared_root(spark), WORKSPACE_NAME, LAYOUT_VERSION, *parts)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -92,6 +92,7 @@ def jobs() -> dict[str, Job]:
         "batch_run_drift": log_reports.batch_run_drift,
         "model_scorecard_agreement": scoring.model_scorecard_agreement,
         "department_attrition_by_hire_year": employee_reports.department_attrition_by_hire_year,
+        "api_input_quality": log_reports.api_input_quality,
     }
 
 

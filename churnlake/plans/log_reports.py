@@ -9,7 +9,8 @@ the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlake.operators import departments as dept_ops
 from churnlake.operators import reports
@@ -394,3 +395,55 @@ SELECT created_at, predictions, mean_probability, high_share,
        high_share - lag(high_share) OVER (ORDER BY created_at) AS high_share_change
 FROM r
 """
+
+
+# Documented ranges of the scoring inputs: scores on 1-5, absenteeism a
+# share of days, overtime hours and salary not negative (salary above 0).
+SCORE_RANGE = (1.0, 5.0)
+SHARE_RANGE = (0.0, 1.0)
+
+
+def api_input_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of API predictions: rows, rows whose department name matches
+    no department exactly, rows with a measure outside its documented range
+    (NaN included), and both as shares; to track what callers send."""
+    api = _api(spark, tables_dir)
+    known = load_departments(spark, tables_dir).select(
+        F.col("department_name").alias("_known")).distinct()
+    marked = api.join(known, api["department_name"] == known["_known"], "left")
+
+    def outside(col: str, low: float, high: float | None) -> Column:
+        c = F.col(col)
+        bad = F.isnan(c) | (c < low) | ((c > high) if high is not None else F.lit(False))
+        return F.coalesce(bad, F.lit(False))
+
+    bad_measure = (outside("performance_score", *SCORE_RANGE) | outside("engagement_score", *SCORE_RANGE)
+                   | outside("absenteeism_rate", *SHARE_RANGE)
+                   | outside("overtime_hours_monthly", 0.0, None)
+                   | F.coalesce(F.isnan(F.col("salary")) | (F.col("salary") <= 0), F.lit(False)))
+    day = F.to_date(F.col("created_at")).alias("day")
+    return marked.groupBy(day).agg(
+        F.count(F.lit(1)).alias("predictions"),
+        F.count_if(F.col("_known").isNull()).alias("unknown_department"),
+        F.count_if(bad_measure).alias("out_of_range"),
+    ).select("day", "predictions", "unknown_department", "out_of_range",
+             (F.col("unknown_department") / F.col("predictions")).alias("unknown_department_share"),
+             (F.col("out_of_range") / F.col("predictions")).alias("out_of_range_share")
+             ).orderBy("day")
+
+
+API_INPUT_QUALITY_SQL = f"""
+WITH a AS (
+  SELECT CAST(created_at AS DATE) AS day,
+    department_name NOT IN (SELECT department_name FROM departments) AS unknown,
+    {_nan("performance_score")} OR performance_score < 1 OR performance_score > 5
+    OR {_nan("engagement_score")} OR engagement_score < 1 OR engagement_score > 5
+    OR {_nan("absenteeism_rate")} OR absenteeism_rate < 0 OR absenteeism_rate > 1
+    OR {_nan("overtime_hours_monthly")} OR overtime_hours_monthly < 0
+    OR {_nan("salary")} OR salary <= 0 AS bad
+  FROM prediction_logs WHERE prediction_source = 'api')
+SELECT day, count(*) AS predictions, count_if(unknown) AS unknown_department,
+       count_if(bad) AS out_of_range, count_if(unknown) / count(*) AS unknown_department_share,
+       count_if(bad) / count(*) AS out_of_range_share
+FROM a GROUP BY day
+"""

@@ -33,6 +33,16 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def checked_dir(request) -> str:
+    """Folders the check-SQL tests run over: sf0.01 and, when present, the
+    small copy with nulls, NaN and repeated rows and keys."""
+    folder = os.path.join(data_root(), request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{request.param} tables not present")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (SparkSession.builder.master("local[*]").appName("churnlake-tests")

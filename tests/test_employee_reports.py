@@ -23,16 +23,16 @@ FROM f
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)
-def test_job_matches_check_sql(spark, sf001, name):
-    got = getattr(employee_reports, name)(spark, sf001)
-    expected = duck(sf001).execute(getattr(employee_reports, name.upper() + "_SQL"))
+def test_job_matches_check_sql(spark, checked_dir, name):
+    got = getattr(employee_reports, name)(spark, checked_dir)
+    expected = duck(checked_dir).execute(getattr(employee_reports, name.upper() + "_SQL"))
     assert got.columns == [d[0] for d in expected.description]
     assert normalise(got.collect()) == normalise(expected.fetchall())
 
 
-def test_salary_percentile_matches_sql(spark, sf001):
-    got = employee_reports.salary_percentile_in_department(spark, sf001).collect()
-    assert normalise(got) == normalise(duck(sf001).execute(SALARY_PERCENTILE_SQL).fetchall())
+def test_salary_percentile_matches_sql(spark, checked_dir):
+    got = employee_reports.salary_percentile_in_department(spark, checked_dir).collect()
+    assert normalise(got) == normalise(duck(checked_dir).execute(SALARY_PERCENTILE_SQL).fetchall())
 
 
 def test_classification_report_by_definition(spark, sf001):

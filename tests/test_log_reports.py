@@ -17,9 +17,9 @@ SQL_JOBS = sorted(n[:-4].lower() for n in dir(log_reports)
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)
-def test_job_matches_check_sql(spark, sf001, name):
-    got = getattr(log_reports, name)(spark, sf001)
-    expected = duck(sf001).execute(getattr(log_reports, name.upper() + "_SQL"))
+def test_job_matches_check_sql(spark, checked_dir, name):
+    got = getattr(log_reports, name)(spark, checked_dir)
+    expected = duck(checked_dir).execute(getattr(log_reports, name.upper() + "_SQL"))
     assert got.columns == [d[0] for d in expected.description]
     assert normalise(got.collect()) == normalise(expected.fetchall())
 

@@ -286,14 +286,21 @@ def recent_predictions(log: DataFrame, k: int = 10) -> DataFrame:
 
 
 def browse_predictions(log: DataFrame, column: str | None = None, value=None,
-                       page: int = 1, page_size: int = 12) -> DataFrame:
-    """One page of rows (newest first, ties by id), optionally restricted to
-    ``column == value``; positions are 1-based over the whole ordering."""
+                       page: int = 1, page_size: int = 12,
+                       order_by: list[tuple[str, bool]] | None = None) -> DataFrame:
+    """One page of rows, optionally restricted to ``column == value``;
+    positions are 1-based over the whole ordering.
+
+    ``order_by`` lists (column, descending) pairs; the default is newest
+    first.  The id always breaks remaining ties, so pages never overlap.
+    """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size start at 1")
     if column is not None:
         log = log.where(F.col(column) == F.lit(value))
-    order = [F.col("created_at").desc(), F.col("id").asc()]
+    keys = order_by if order_by is not None else [("created_at", True)]
+    order = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in keys if c != "id"]
+    order.append(F.col("id").asc())
     start = (page - 1) * page_size
     window = log.orderBy(*order).offset(start).limit(page_size) if start else \
         log.orderBy(*order).limit(page_size)

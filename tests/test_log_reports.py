@@ -112,3 +112,12 @@ def test_unmatched_names_suggest_normalised_match(spark):
     got = {r.department_name: r.suggested_department
            for r in unmatched_department_names(log, departments).collect()}
     assert got == {" Sales": "Sales", "SALES": "Sales", "Ｓａｌｅｓ": "Sales", "Ventas": None}
+
+
+def test_browse_custom_order_pages_do_not_overlap(spark):
+    log = _log(spark, [{"id": i, "churn_probability": 0.5 if i % 2 else 0.9} for i in range(1, 8)])
+    order = [("churn_probability", True)]
+    first = reports.browse_predictions(log, page=1, page_size=3, order_by=order).collect()
+    second = reports.browse_predictions(log, page=2, page_size=3, order_by=order).collect()
+    assert [r.id for r in first] == [2, 4, 6] and [r.id for r in second] == [1, 3, 5]
+    assert [r.position for r in second] == [4, 5, 6]

@@ -70,3 +70,19 @@ def current_monitor(spark: SparkSession, out_root: str) -> DataFrame:
                 "predictions bigint, probability_sum double, mean_probability double")
     return spark.read.parquet(posixpath.join(out_root, batches[-1])).select(
         *GROUPS, "predictions", "probability_sum", "mean_probability")
+
+
+def rollup(table: DataFrame, source: str) -> dict[str, DataFrame]:
+    """Report panels of one source computed from the monitor table alone:
+    KPIs, band counts, department risk and volume.  The log is not read
+    again; means treat every counted row as having a probability."""
+    from churnlake.operators import reports
+    cells = table.where(F.col("prediction_source") == F.lit(source)).select(
+        "department_name", "churn_risk_label", F.col("predictions").alias("n"),
+        F.col("probability_sum").alias("p_sum"), F.col("predictions").alias("p_n"))
+    return {
+        "summary_kpis": reports.kpis_from_cells(cells),
+        "risk_band_counts": reports.band_counts_from_cells(cells),
+        "department_average_risk": reports.department_risk_from_cells(cells),
+        "department_volume": reports.department_volume_from_cells(cells),
+    }

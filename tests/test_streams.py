@@ -76,3 +76,21 @@ def test_bounded_state_stream_answers_every_request_once(spark, sf0001, tmp_path
     batch = scoring.rule_score_requests(spark, sf0001)
     assert normalise(answers.collect()) == normalise(batch.collect())
     assert read_prediction_log(spark, log).count() == batch.count()
+
+
+def test_monitor_rollup_gives_the_report_panels(spark, sf0001, tmp_path):
+    import pytest as _pytest
+    src = str(tmp_path / "in")
+    _split_table(sf0001, "prediction_logs", src, 2)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    monitor.start_monitor(spark, src, out, ck, available_now=True).awaitTermination()
+    panels = monitor.rollup(monitor.current_monitor(spark, out), "batch")
+    kpis, direct = panels["summary_kpis"].first(), log_reports.batch_summary_kpis(spark, sf0001).first()
+    assert (kpis.predictions, kpis.high_count) == (direct.predictions, direct.high_count)
+    assert kpis.mean_probability == _pytest.approx(direct.mean_probability, abs=1e-4)
+    got = {r.churn_risk_label: r.predictions for r in panels["risk_band_counts"].collect()}
+    assert got == {r.churn_risk_label: r.predictions
+                   for r in log_reports.batch_risk_band_counts(spark, sf0001).collect()}
+    volume = {r.department_name: r.predictions for r in panels["department_volume"].collect()}
+    assert volume == {r.department_name: r.predictions
+                      for r in log_reports.department_prediction_volume(spark, sf0001).collect()}

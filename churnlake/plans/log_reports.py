@@ -119,6 +119,7 @@ SELECT * FROM b WHERE expected_label IS NULL OR expected_label IS DISTINCT FROM
 
 
 def top_risk_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch department with the highest mean probability (ties to the smallest name), mean to 4 places."""
     return reports.top_risk_department(_batch(spark, tables_dir))
 
 
@@ -278,6 +279,7 @@ FROM prediction_logs WHERE prediction_source = 'batch' AND churn_risk_label = 'm
 
 
 def batch_risk_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch predictions per stored risk band, largest first."""
     return reports.risk_label_counts(_batch(spark, tables_dir))
 
 
@@ -288,6 +290,7 @@ WHERE prediction_source = 'batch' GROUP BY churn_risk_label
 
 
 def department_average_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean probability and volume of batch predictions per exact department name, highest mean first."""
     return reports.department_avg_risk(_batch(spark, tables_dir))
 
 
@@ -298,6 +301,7 @@ FROM prediction_logs WHERE prediction_source = 'batch' GROUP BY department_name
 
 
 def department_prediction_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch predictions per exact department name, largest first."""
     return reports.department_volume(_batch(spark, tables_dir))
 
 
@@ -308,6 +312,7 @@ WHERE prediction_source = 'batch' GROUP BY department_name
 
 
 def probability_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch probabilities over twenty equal bins of [0, 1] (NaN left out)."""
     return reports.probability_histogram(_batch(spark, tables_dir), 20)
 
 
@@ -320,6 +325,7 @@ GROUP BY bin
 
 
 def logged_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct department names of the batch log, ascending: the department filter's options."""
     return reports.distinct_departments(_batch(spark, tables_dir))
 
 
@@ -330,6 +336,7 @@ WHERE prediction_source = 'batch' AND department_name IS NOT NULL
 
 
 def api_summary_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, high-band count and rounded mean probability of API predictions."""
     return reports.api_kpis(_api(spark, tables_dir))
 
 
@@ -341,6 +348,7 @@ FROM prediction_logs WHERE prediction_source = 'api'
 
 
 def api_risk_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API predictions per stored risk band, largest first."""
     return reports.risk_label_counts(_api(spark, tables_dir))
 
 

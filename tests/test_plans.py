@@ -55,3 +55,9 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
     written = spark.read.parquet(out)
     assert written.count() == employee_reports.rule_department_risk_ranking(spark, sf0001).count()
     assert "train_churn_model" in cli.jobs() and len(cli.jobs()) >= 60
+
+
+def test_every_job_documents_what_it_returns():
+    from churnlake import cli
+    undocumented = [name for name, fn in cli.jobs().items() if not (fn.__doc__ or "").strip()]
+    assert not undocumented

@@ -13,6 +13,8 @@ from __future__ import annotations
 import json
 import math
 import posixpath
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -26,7 +28,7 @@ from churnlake.operators.features import MODEL_INPUTS, training_frame
 from churnlake.operators.preprocess import FEATURES_COL, fit_stats, positive_probability, preprocess_stages
 from churnlake.operators.split import stratified_split
 from churnlake.session import ensure_checkpoint_dir, workspace
-from churnlake.sources.lake import dataset_key, path_exists
+from churnlake.sources.lake import dataset_key, list_dirs, rename_path
 from churnlake.sources.tables import load_departments, load_employees
 
 # Boosted-tree settings of the production model.
@@ -126,28 +128,45 @@ def train_and_evaluate(employees: DataFrame, departments: DataFrame, params: dic
     return TrainingResult(model, run)
 
 
-def save_model(model: PipelineModel, path: str, train_sample: DataFrame, run: dict) -> None:
-    """Save the pipeline, its input schema, three example rows and the run."""
+def save_model(model: PipelineModel, path: str, train_sample: DataFrame, run: dict) -> str:
+    """Save the pipeline, its input schema, three example rows and the run as
+    one new version under ``path``, published by a single rename so a crash
+    never pairs a model with another model's metadata.  Returns the version
+    folder."""
     spark = train_sample.sparkSession
-    model.write().overwrite().save(posixpath.join(path, "pipeline"))
+    staging = posixpath.join(path, "_staging", uuid.uuid4().hex)
+    model.write().save(posixpath.join(staging, "pipeline"))
     inputs = train_sample.select(*MODEL_INPUTS)
     meta = {"input_schema": json.loads(inputs.schema.json()),
             "examples": [json.loads(r) for r in inputs.limit(3).toJSON().collect()],
             "run": run}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-        .write.mode("overwrite").text(posixpath.join(path, "metadata"))
+        .write.text(posixpath.join(staging, "metadata"))
+    version = posixpath.join(path, f"version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
+    if not rename_path(spark, staging, version):
+        raise RuntimeError(f"could not publish model version {version}")
+    return version
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest published model version under ``path``."""
+    versions = sorted(n for n in list_dirs(spark, path) if n.startswith("version="))
+    return posixpath.join(path, versions[-1]) if versions else None
 
 
 def load_model(spark: SparkSession, *paths: str) -> tuple[PipelineModel, str, dict]:
-    """Load the first saved model that loads; returns (model, path, metadata).
-    Raises when none of the locations holds a model."""
+    """Load the newest model version from the first location that has one;
+    returns (model, version folder, metadata).  Raises when none loads."""
     errors = []
     for path in paths:
         try:
-            model = PipelineModel.load(posixpath.join(path, "pipeline"))
-            text = spark.read.text(posixpath.join(path, "metadata")).first()
+            version = latest_version(spark, path)
+            if version is None:
+                raise FileNotFoundError(path)
+            model = PipelineModel.load(posixpath.join(version, "pipeline"))
+            text = spark.read.text(posixpath.join(version, "metadata")).first()
             meta = json.loads(text[0]) if text else {}
-            return model, path, meta
+            return model, version, meta
         except Exception as exc:
             errors.append(f"{path}: {type(exc).__name__}")
     raise FileNotFoundError("no churn model could be loaded from " + ", ".join(errors or paths))
@@ -177,7 +196,7 @@ def train_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trained_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, dict]:
     """The model trained on this dataset, training it first when none is saved."""
     path = model_dir(spark, tables_dir)
-    if not path_exists(spark, posixpath.join(path, "metadata")):
+    if latest_version(spark, path) is None:
         train_churn_model(spark, tables_dir)
     model, _, meta = load_model(spark, path)
     return model, meta

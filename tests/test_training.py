@@ -22,9 +22,11 @@ def test_train_save_reload_scores_identically(spark, sf0001, tmp_path):
     assert run["best_threshold"] is not None and 0 <= run["roc_auc"] <= 1
     path = str(tmp_path / "model")
     frame = training_frame(employees, departments)
-    training.save_model(result.model, path, frame, run)
+    first = training.save_model(result.model, path, frame, run)
+    second = training.save_model(result.model, path, frame, dict(run, note="newer"))
     loaded, where, meta = training.load_model(spark, str(tmp_path / "missing"), path)
-    assert where == path and meta["run"]["n_test"] == run["n_test"]
+    assert where == second != first and meta["run"]["note"] == "newer"
+    assert meta["run"]["n_test"] == run["n_test"]
     assert len(meta["examples"]) == 3
     a = training.predict_proba(result.model, frame).select("employee_code", "churn_probability")
     b = training.predict_proba(loaded, frame).select("employee_code", "churn_probability")

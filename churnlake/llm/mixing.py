@@ -82,7 +82,7 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), repeats: int
         lambda i: F.when(F.col("target") > 0, (i * F.col("source_size") + F.col("upto")) / F.col("target"))
         .otherwise(0.0)))
     readings = timed.select("key", "weighs", F.explode("finishes").alias("finish")) \
-        .withColumn("step", F.least(F.floor(F.col("finish") * RANGES), F.lit(2 * RANGES)))
+        .withColumn("step", F.floor(F.col("finish") / (1 + F.col("finish")) * RANGES))
     budget = sizes.agg(F.coalesce(F.sum("source_size"), F.lit(0))).scalar()
     last = _running(readings, [], "step", ["finish", "key"], "weighs") \
         .filter(F.col("upto") <= budget).agg(F.max("finish")).scalar()

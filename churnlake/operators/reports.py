@@ -164,7 +164,8 @@ class Contrast:
     name: str
     exposed: Column
     comparison: Column
-    title: str
+    exposed_name: str
+    comparison_name: str
     action: str
 
 
@@ -176,19 +177,19 @@ def contrasts() -> list[Contrast]:
     """The four standard contrasts, in the order insights list them."""
     return [
         Contrast("engagement", _measure("engagement_score") < 3, _measure("engagement_score") >= 4,
-                 "Employees with low engagement carry higher churn risk",
-                 "Run engagement check-ins and act on team feedback."),
+                 "engagement below 3", "engagement of 4 and up",
+                 "Ask the first group what would raise their score."),
         Contrast("overtime", _measure("overtime_hours_monthly") > 20,
                  _measure("overtime_hours_monthly") <= 10,
-                 "Heavy overtime goes with higher churn risk",
-                 "Rebalance workloads and cap sustained overtime."),
+                 "over 20 overtime hours", "10 overtime hours at most",
+                 "See which tasks cause the extra hours."),
         Contrast("salary", _measure("salary") < 40000, _measure("salary") > 70000,
-                 "Lower-paid employees show higher churn risk",
-                 "Review pay bands against the market for junior roles."),
+                 "a salary under 40000", "a salary over 70000",
+                 "Check the first group's pay for its jobs."),
         Contrast("promotion", F.col("promoted_last_2y") == F.lit(False),
                  F.col("promoted_last_2y") == F.lit(True),
-                 "Employees without a recent promotion show higher churn risk",
-                 "Make career paths and promotion criteria explicit."),
+                 "no promotion in two years", "a promotion in two years",
+                 "List who is due for a next step."),
     ]
 
 
@@ -242,23 +243,26 @@ def insights(log: DataFrame) -> DataFrame:
             F.when(fired, position).alias("position"), F.lit(c.name).alias("insight"),
             F.lit(None).cast("string").alias("department_name"),
             F.lit(None).cast("double").alias("value"),
-            F.lit(c.title).alias("title"), F.lit(c.action).alias("action")))
+            F.format_string(
+                f"Mean risk %.3f with {c.exposed_name} (%d rows), %.3f with {c.comparison_name} (%d rows)",
+                *[F.col(f"{c.name}_{x}") for x in ("exposed_mean", "exposed_rows", "comparison_mean",
+                                                   "comparison_rows")]).alias("title"), F.lit(c.action).alias("action")))
         position = position + F.when(fired, 1).otherwise(0)
     candidates.append(F.struct(
         F.when(F.col("_rows") == 0, F.lit(1)).alias("position"), F.lit("no_data").alias("insight"),
         F.lit(None).cast("string").alias("department_name"),
         F.lit(None).cast("double").alias("value"),
-        F.lit("No predictions to analyse yet").alias("title"),
-        F.lit("Score employees in batch or through the scoring service first.").alias("action")))
+        F.lit("The log is empty").alias("title"),
+        F.lit("Run a scoring job, then report again.").alias("action")))
     rest = (facts.select(F.inline(F.array(*candidates)))
             .where(F.col("position").isNotNull()))
     top = top_risk_department(log).select(
         F.lit(1).alias("position"), F.lit("top_department").alias("insight"),
         "department_name", F.col("mean_probability").alias("value"),
-        F.format_string("%s has the highest average churn risk (%s)",
+        F.format_string("Top department by mean risk: %s, %s",
                         F.col("department_name"),
                         F.col("mean_probability").cast("string")).alias("title"),
-        F.lit("Look into workload, pay and team climate in this department.").alias("action"))
+        F.lit("Open its watchlist.").alias("action"))
     return top.unionByName(rest).orderBy("position")
 
 

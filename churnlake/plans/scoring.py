@@ -24,7 +24,7 @@ from churnlake.operators import features
 from churnlake.operators import requests as request_ops
 from churnlake.operators.scorecard import rule_scorer
 from churnlake.session import workspace
-from churnlake.sources.lake import (PublishError, append_prediction_log, dataset_key,
+from churnlake.sources.lake import (MissingValue, append_prediction_log, dataset_key,
                                     publish_partition)
 from churnlake.sources.tables import (load_departments, load_employees, load_score_requests,
                                       table_path)
@@ -77,10 +77,11 @@ def publish_batch_run(scored: DataFrame, log: str, run_id: str,
 
 
 def _publish_reporting(scored: DataFrame, log: str, run_id: str) -> None:
-    """Publish a run; a refused run leaves the log untouched and is reported."""
+    """Publish a run; one refused for a null in a required column leaves the
+    log untouched and is reported.  Any other failure raises."""
     try:
         publish_batch_run(scored, log, run_id)
-    except PublishError as exc:
+    except MissingValue as exc:
         LOGGER.warning("batch run %s not published: %s", run_id, exc)
 
 
@@ -186,11 +187,12 @@ def validate_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     validated = request_ops.validate_requests(load_score_requests(spark, tables_dir))
     columns = ["request_id", "received_at", "reason", *request_ops.REQUEST_INPUTS]
     status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-    run = "validate-" + snapshot_run_id(spark, tables_dir, "score_requests")
+    run = f"validate-{request_ops.RULES_VERSION}-" + snapshot_run_id(spark, tables_dir, "score_requests")
     root = quarantine_root(spark, tables_dir, "request_validation")
     publish_partition(validated.select(*columns, status.alias("status")), root, {"run_id": run},
                       ["status"])
-    return spark.read.parquet(posixpath.join(root, f"run_id={run}")).select(*columns)
+    return spark.read.schema(validated.select(*columns).schema) \
+        .parquet(posixpath.join(root, f"run_id={run}"))
 
 
 def rejection_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,10 +25,11 @@ DEFAULT_TRIGGER_SECONDS = 30
 
 def log_source(spark: SparkSession, folder: str, table: str = "prediction_logs",
                max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(PREDICTION_LOG).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(PREDICTION_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern, the path may be one file or a folder of part files.
+    return reader.parquet(posixpath.join(folder, f"{{{table}.parquet}}"))
 
 
 def monitor_counts(log: DataFrame) -> DataFrame:

@@ -18,10 +18,11 @@ from conftest import normalise
 def _split_table(src_dir, table, dest, parts):
     """Copy one table into ``parts`` files so a stream sees several batches."""
     data = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
-    os.makedirs(dest, exist_ok=True)
+    dest = os.path.join(dest, f"{table}.parquet")
+    os.makedirs(dest)
     step = -(-data.num_rows // parts)
     for i in range(parts):
-        pq.write_table(data.slice(i * step, step), os.path.join(dest, f"{table}-{i:03d}.parquet"))
+        pq.write_table(data.slice(i * step, step), os.path.join(dest, f"part-{i:03d}.parquet"))
     return data.num_rows
 
 

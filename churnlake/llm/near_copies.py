@@ -3,9 +3,10 @@
 
 Exact copies are joined first and stand for one text.  MinHash signatures are
 cut into bands; texts with an equal band meet in a bucket.  A bucket does not
-emit all its pairs: a few leaders are compared with every member, and members
-that match none lead in a later round, until each text has matched or led.
-Every compared pair is verified on its full shingle sets.
+emit all its pairs: its leader, the text that meets most others, is compared
+with every member.  Members outside the leader's class are then compared with
+the others, unless the shingles that a text has alone rule a link out.  Every
+compared pair is verified on its full shingle sets.
 """
 
 from __future__ import annotations
@@ -68,36 +69,54 @@ def sign(docs: DataFrame, bands: int, rows: int) -> DataFrame:
 
 
 def verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) with ``linked``: whether their full sets are that similar."""
-    sides = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a") \
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    sets = sides.select("a", "b", shingles(F.col("text_a")).alias("x"), shingles(F.col("text_b")).alias("y"))
-    counted = sets.select("a", "b", F.size(F.array_intersect("x", "y")).alias("both"),
-                          (F.size("x") + F.size("y")).alias("sum"))
-    return counted.select("a", "b", (F.col("both") >= similarity * (F.col("sum") - F.col("both"))).alias("linked"))
+    """The pairs (a, b) whose full shingle sets are that similar."""
+    both = F.size(F.array_intersect("x", "y"))
+    return pairs \
+        .join(texts.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a") \
+        .join(texts.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b") \
+        .filter(both >= similarity * (F.size("x") + F.size("y") - both)).select("a", "b")
+
+
+def own_shingles(texts: DataFrame) -> DataFrame:
+    """(doc_id, size, own): shingles of each text, and those in no other text."""
+    own = texts.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle") \
+        .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1") \
+        .groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+    return texts.select("doc_id", F.size("shingles").alias("size")).join(own, "doc_id", "left") \
+        .select("doc_id", "size", F.coalesce("own", F.lit(0)).alias("own"))
 
 
 def find_links(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Verified links (a < b) among texts that share a bucket (bucket, doc_id)."""
-    checked, waiting = None, buckets
-    while True:
-        leaders = waiting.groupBy("bucket").agg(F.array_distinct(F.array(
-            F.min("doc_id"), F.max("doc_id"), F.min_by("doc_id", F.xxhash64("doc_id")))).alias("leaders")) \
-            .select("bucket", F.explode("leaders").alias("leader"))
-        met = written(buckets.join(leaders, "bucket").filter(F.col("doc_id") != F.col("leader")).select(
-            "bucket", "doc_id", F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")),
-            "met")
-        pairs = met.select("a", "b").distinct()
-        if checked is not None:
-            pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        new = verify(pairs, texts, similarity)
-        checked = written(new if checked is None else checked.unionByName(new), "checked")
-        matched = met.join(checked.filter("linked"), ["a", "b"]).select("bucket", "doc_id").distinct()
-        led = leaders.select("bucket", F.col("leader").alias("doc_id"))
-        waiting = written(waiting.join(matched, ["bucket", "doc_id"], "left_anti")
-                          .join(led, ["bucket", "doc_id"], "left_anti"), "waiting")
-        if waiting.isEmpty():
-            return checked.filter("linked").select("a", "b")
+    """Verified links (a < b) that join all texts which share a bucket
+    (bucket, doc_id, n: its texts) and are similar, directly or by others."""
+    busy = buckets.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    leaders = written(buckets.join(busy, "doc_id").groupBy("bucket").agg(
+        F.max(F.struct("met", "doc_id"))["doc_id"].alias("leader")), "leaders")
+    members = buckets.join(leaders, "bucket")
+    pairs = members.filter("doc_id != leader").select(
+        F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    led = written(verify(pairs, texts, similarity), "led")
+
+    # Texts of the leader's class are joined already; the others are outside.
+    classes = components(led)
+    named = members.filter("n > 2").join(classes, "doc_id", "left") \
+        .join(classes.select(F.col("doc_id").alias("leader"), F.col("class_id").alias("led_class")), "leader", "left") \
+        .select("bucket", "doc_id", "leader", F.coalesce("class_id", "doc_id").alias("class_id"),
+                F.coalesce("led_class", "leader").alias("led_class")) \
+        .withColumn("outside", F.col("class_id") != F.col("led_class"))
+    mixed = named.filter("outside").select("bucket").distinct()
+    named = written(named.filter("doc_id != leader").join(mixed, "bucket", "left_semi"), "mixed")
+
+    # What a text has alone no partner shares: this bounds each similarity.
+    sizes = own_shingles(texts.join(named.select("doc_id").distinct(), "doc_id", "left_semi"))
+    able = written(named.join(sizes.filter(F.col("size") - F.col("own") >= similarity * F.col("size")), "doc_id")
+                   .select("bucket", "doc_id", "class_id", "outside", "size", "own"), "able")
+    one, two = able.filter("outside").alias("one"), able.alias("two")
+    both = F.least(F.col("one.size") - F.col("one.own"), F.col("two.size") - F.col("two.own"))
+    rest = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.class_id") != F.col("two.class_id"))
+                    & (both >= similarity * (F.col("one.size") + F.col("two.size") - both))) \
+        .select(F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b"))
+    return led.unionByName(verify(rest.distinct(), texts, similarity))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -134,10 +153,10 @@ def near_copy_classes(docs: DataFrame, similarity: float = 0.8, recall: float =
     first = wordy.groupBy("content").agg(F.min("doc_id").alias("text_id"))
     met = wordy.join(first, F.col("doc_id") == F.col("text_id"), "left_semi").dropDuplicates(["doc_id"]) \
         .select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
+    shared = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     buckets = written(met.join(shared, "bucket"), "buckets")
     texts = written(named.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
-                    .dropDuplicates(["doc_id"]), "texts")
+                    .dropDuplicates(["doc_id"]).select("doc_id", shingles(F.col("text")).alias("shingles")), "texts")
     links = written(find_links(buckets, texts, similarity), "links")
     counts = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id") \
         .agg(F.count(F.lit(1)).alias("n_links"))

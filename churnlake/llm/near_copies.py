@@ -5,8 +5,8 @@ Exact copies are joined first and stand for one text.  MinHash signatures are
 cut into bands; texts with an equal band meet in a bucket.  A bucket does not
 emit all its pairs: its leader, the text that meets most others, is compared
 with every member.  Members outside the leader's class are then compared with
-the others, unless the shingles that a text has alone rule a link out.  Every
-compared pair is verified on its full shingle sets.
+the others, unless counts of their shingles by hash segment rule a link out.
+Every compared pair is verified on its full shingle sets.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from churnlake.llm.common import WORD, WordHashes, read, window_hashes, words, written
 
 SHINGLE = 5
+SEGMENTS = 64  # a power of two
 
 
 def bands_and_rows(similarity: float, recall: float, most: int = 128) -> tuple[int, int]:
@@ -77,13 +78,21 @@ def verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
         .filter(both >= similarity * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
-def own_shingles(texts: DataFrame) -> DataFrame:
-    """(doc_id, size, own): shingles of each text, and those in no other text."""
+@F.pandas_udf("array<int>")
+def spread(hashes: pd.Series) -> pd.Series:
+    """How many of the hashes fall in each of the segments."""
+    return hashes.map(lambda h: np.bincount(h & (SEGMENTS - 1), minlength=SEGMENTS).astype(np.int32))
+
+
+def shared_shingles(texts: DataFrame) -> DataFrame:
+    """(doc_id, size, shared, counts): the shingles of each text, those that
+    another text has too, and how many of the latter fall in each segment."""
     own = texts.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle") \
         .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1") \
-        .groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
-    return texts.select("doc_id", F.size("shingles").alias("size")).join(own, "doc_id", "left") \
-        .select("doc_id", "size", F.coalesce("own", F.lit(0)).alias("own"))
+        .groupBy("doc_id").agg(F.collect_list("shingle").alias("own"))
+    shared = F.array_except("shingles", F.coalesce("own", F.array().cast("array<bigint>")))
+    return texts.join(own, "doc_id", "left").select("doc_id", F.size("shingles").alias("size"), shared.alias("known")) \
+        .select("doc_id", "size", F.size("known").alias("shared"), spread("known").alias("counts"))
 
 
 def find_links(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -107,14 +116,14 @@ def find_links(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataF
     mixed = named.filter("outside").select("bucket").distinct()
     named = written(named.filter("doc_id != leader").join(mixed, "bucket", "left_semi"), "mixed")
 
-    # What a text has alone no partner shares: this bounds each similarity.
-    sizes = own_shingles(texts.join(named.select("doc_id").distinct(), "doc_id", "left_semi"))
-    able = written(named.join(sizes.filter(F.col("size") - F.col("own") >= similarity * F.col("size")), "doc_id")
-                   .select("bucket", "doc_id", "class_id", "outside", "size", "own"), "able")
+    # Two texts share no more than the smaller count in each segment, summed.
+    sizes = shared_shingles(texts.join(named.select("doc_id").distinct(), "doc_id", "left_semi"))
+    able = written(named.join(sizes.filter(F.col("shared") >= similarity * F.col("size")), "doc_id")
+                   .select("bucket", "doc_id", "class_id", "outside", "size", "counts"), "able")
     one, two = able.filter("outside").alias("one"), able.alias("two")
-    both = F.least(F.col("one.size") - F.col("one.own"), F.col("two.size") - F.col("two.own"))
+    most = F.aggregate(F.zip_with("one.counts", "two.counts", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
     rest = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.class_id") != F.col("two.class_id"))
-                    & (both >= similarity * (F.col("one.size") + F.col("two.size") - both))) \
+                    & ((1 + similarity) * most >= similarity * (F.col("one.size") + F.col("two.size")))) \
         .select(F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b"))
     return led.unionByName(verify(rest.distinct(), texts, similarity))
 

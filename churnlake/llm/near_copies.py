@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from churnlake.llm.common import WORD, WordHashes, read, window_hashes, words, written
 
@@ -78,7 +79,7 @@ def verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
         .filter(both >= similarity * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
-@F.pandas_udf("array<int>")
+@F.pandas_udf(ArrayType(IntegerType()))
 def spread(hashes: pd.Series) -> pd.Series:
     """How many of the hashes fall in each of the segments."""
     return hashes.map(lambda h: np.bincount(h & (SEGMENTS - 1), minlength=SEGMENTS).astype(np.int32))

@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlake.plans import (dashboard, employee_reports, log_reports, migration, model_prep,
-                             refresh, scoring, streams, training)
+from churnlake.plans import (dashboard, employee_reports, follow_up_reports, log_reports, migration,
+                             model_prep, refresh, scoring, streams, training)
 from churnlake.session import build_session
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -93,6 +93,11 @@ def jobs() -> dict[str, Job]:
         "model_scorecard_agreement": scoring.model_scorecard_agreement,
         "department_attrition_by_hire_year": employee_reports.department_attrition_by_hire_year,
         "api_input_quality": log_reports.api_input_quality,
+        "request_latency_profile": follow_up_reports.request_latency_profile,
+        "search_batch_predictions": follow_up_reports.search_batch_predictions,
+        "new_high_risk_employees": follow_up_reports.new_high_risk_employees,
+        "batch_score_calibration": follow_up_reports.batch_score_calibration,
+        "training_run_comparison": follow_up_reports.training_run_comparison,
     }
 
 

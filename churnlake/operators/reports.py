@@ -311,6 +311,28 @@ def browse_predictions(log: DataFrame, column: str | None = None, value=None,
     return _ranked(window, order, "position", offset=start).orderBy("position")
 
 
+def _meets(column: str, relation: str, value) -> Column:
+    c = F.col(column)
+    if relation == "contains":
+        return c.contains(value)
+    if isinstance(value, float):
+        c = F.nanvl(c, F.lit(None).cast("double"))
+    return {"=": c == value, "<": c < value, "<=": c <= value, ">": c > value, ">=": c >= value}[relation]
+
+
+def search_predictions(log: DataFrame, conditions: list[tuple[str, str, object]], sort_by: str,
+                       page: int = 1, page_size: int = 12) -> DataFrame:
+    """One page of the rows that meet all (column, relation, value) conditions,
+    by a numeric column descending (NaN last), then newest first; ``matches``
+    counts all such rows.  NaN meets no comparison."""
+    for condition in conditions:
+        log = log.where(_meets(*condition))
+    found = log.withColumn("_sort", F.nanvl(F.col(sort_by), F.lit(None).cast("double")))
+    rows = browse_predictions(found, page=page, page_size=page_size,
+                              order_by=[("_sort", True), ("created_at", True)])
+    return rows.select("position", log.select(F.count(F.lit(1))).scalar().alias("matches"), *log.columns)
+
+
 # ---------------------------------------------------------------- trends
 
 def job_title_risk(log: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ joined employee so the numbers can be inspected and compared.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnlake.operators import preprocess
-from churnlake.operators.features import training_frame
+from churnlake.operators.features import employee_frame, training_frame, with_label
 from churnlake.operators.split import stratified_split as split_rows
 from churnlake.session import ensure_checkpoint_dir
 from churnlake.sources.tables import load_departments, load_employees
@@ -25,6 +24,12 @@ def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def _stored_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined and labelled employees without engineered features: jobs that need
+    stored columns only read just those and rank no salaries."""
+    return with_label(employee_frame(load_employees(spark, tables_dir), load_departments(spark, tables_dir)))
+
+
 def numeric_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median of each numeric feature (0 when all are missing)."""
     return preprocess.exact_medians(_frame(spark, tables_dir))
@@ -48,7 +53,7 @@ def standardization_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def categorical_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most frequent value of each categorical feature."""
-    return preprocess.categorical_modes(_frame(spark, tables_dir))
+    return preprocess.categorical_modes(_stored_columns(spark, tables_dir))
 
 
 def _modes(frame: DataFrame) -> dict[str, str | None]:
@@ -57,7 +62,7 @@ def _modes(frame: DataFrame) -> dict[str, str | None]:
 
 def one_hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories per feature with their slot and design-vector position."""
-    frame = _frame(spark, tables_dir)
+    frame = _stored_columns(spark, tables_dir)
     return preprocess.one_hot_categories(frame, _modes(frame))
 
 
@@ -71,9 +76,5 @@ def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """80/20 train/test assignment keeping class shares, seed 42."""
-    return split_rows(_frame(spark, tables_dir), test_share=0.2, seed=42) \
+    return split_rows(_stored_columns(spark, tables_dir).select("employee_code", "label"), test_share=0.2, seed=42) \
         .select("employee_code", "label", "split")
-
-
-def split_counts(split: DataFrame) -> DataFrame:
-    return split.groupBy("split", "label").agg(F.count(F.lit(1)).alias("rows"))

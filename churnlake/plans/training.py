@@ -55,10 +55,10 @@ TRAIN_ROWS_PER_PARTITION = 100_000
 
 def _boosting_input(train: DataFrame, key: str = "employee_code") -> DataFrame:
     """Training rows in as many partitions as their count warrants, hashed and
-    sorted by key so that row sampling, and thus the model, is reproducible."""
+    sorted by key so that row sampling, and thus the model, is the same on any
+    cluster."""
     rows = train.count()
-    parts = max(1, min(train.sparkSession.sparkContext.defaultParallelism,
-                       math.ceil(rows / TRAIN_ROWS_PER_PARTITION)))
+    parts = max(1, math.ceil(rows / TRAIN_ROWS_PER_PARTITION))
     if key in train.columns:
         return train.repartition(parts, key).sortWithinPartitions(key)
     return train.repartition(parts)

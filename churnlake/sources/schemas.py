@@ -61,12 +61,52 @@ SCORE_REQUESTS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+REQUEST_DELIVERIES = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("gateway", T.StringType()),
+    T.StructField("request_id", T.StringType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+])
+
+SCORED_EMPLOYEES = T.StructType([
+    T.StructField("prediction_id", T.LongType()),
+    T.StructField("employee_code", T.StringType()),
+])
+
+EMPLOYEE_EXITS = T.StructType([
+    T.StructField("exit_id", T.LongType()),
+    T.StructField("employee_code", T.StringType()),
+    T.StructField("exit_date", T.DateType()),
+])
+
+TRAINING_RUNS = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("started_at", T.TimestampNTZType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("model_type", T.StringType()),
+    T.StructField("n_estimators", T.IntegerType()),
+    T.StructField("max_depth", T.IntegerType()),
+    T.StructField("learning_rate", T.DoubleType()),
+    T.StructField("subsample", T.DoubleType()),
+    T.StructField("colsample_bytree", T.DoubleType()),
+    T.StructField("feature_set", T.StringType()),
+    T.StructField("metrics", T.ArrayType(T.StructType([
+        T.StructField("name", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("logged_at", T.TimestampNTZType()),
+    ]))),
+])
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "departments": DEPARTMENTS,
     "employees": EMPLOYEES,
     "hr_extract": HR_EXTRACT,
     "prediction_logs": PREDICTION_LOG,
     "score_requests": SCORE_REQUESTS,
+    "request_deliveries": REQUEST_DELIVERIES,
+    "scored_employees": SCORED_EMPLOYEES,
+    "employee_exits": EMPLOYEE_EXITS,
+    "training_runs": TRAINING_RUNS,
 }
 
 # The nine inputs a scoring request carries, in the order they are validated.

@@ -13,7 +13,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["departments", "employees", "hr_extract", "prediction_logs", "score_requests"]
+TABLES = ["departments", "employees", "hr_extract", "prediction_logs", "score_requests",
+          "request_deliveries", "scored_employees", "employee_exits", "training_runs"]
 
 
 def data_root() -> str:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlake.plans import (dashboard, employee_reports, follow_up_reports, log_reports, migration,
+from churnlake.plans import (dashboard, employee_reports, follow_up_reports, log_reports, log_upkeep, migration,
                              model_prep, refresh, scoring, streams, training)
 from churnlake.session import build_session
 
@@ -98,6 +98,10 @@ def jobs() -> dict[str, Job]:
         "new_high_risk_employees": follow_up_reports.new_high_risk_employees,
         "batch_score_calibration": follow_up_reports.batch_score_calibration,
         "training_run_comparison": follow_up_reports.training_run_comparison,
+        "churn_model_holdout_report": training.churn_model_holdout_report,
+        "churn_model_drivers": training.churn_model_drivers,
+        "repair_prediction_log": log_upkeep.repair_prediction_log,
+        "scoring_input_drift": log_upkeep.scoring_input_drift,
     }
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import math
 import posixpath
+import random
 import time
 import uuid
 from dataclasses import dataclass
@@ -20,11 +21,12 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.operators import evaluation
 from churnlake.operators.features import MODEL_INPUTS, training_frame
+from churnlake.operators.ordered import totals_before
 from churnlake.operators.preprocess import FEATURES_COL, fit_stats, positive_probability, preprocess_stages
 from churnlake.operators.split import stratified_split
 from churnlake.session import ensure_checkpoint_dir, workspace
@@ -91,6 +93,19 @@ def model_scorer(model: PipelineModel):
     return score
 
 
+def holdout_report(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Confusion matrix and classification report of scored test rows: one row
+    per class, then accuracy and the two averages."""
+    matrix = evaluation.confusion_matrix(pairs, threshold).groupBy(F.col("actual").cast("string").alias("row_name")) \
+        .agg(*[F.sum(F.when(F.col("predicted") == p, F.col("rows"))).alias(f"predicted_{p}") for p in (0, 1)])
+    return evaluation.classification_report(pairs, threshold).join(matrix, "row_name", "left") \
+        .select("row_name", "predicted_0", "predicted_1", "precision", "recall", "f1", "support")
+
+
+HOLDOUT_REPORT = ("row_name string, predicted_0 bigint, predicted_1 bigint, precision double, recall double, "
+                  "f1 double, support bigint")
+
+
 def train_and_evaluate(employees: DataFrame, departments: DataFrame, params: dict | None = None,
                        test_share: float = 0.2, seed: int = 42) -> TrainingResult:
     """Split, fit on the training part, evaluate on the test part."""
@@ -108,6 +123,7 @@ def train_and_evaluate(employees: DataFrame, departments: DataFrame, params: dic
         threshold = best["threshold"] if best else None
         f1 = (evaluation.f1_at_threshold(pairs, threshold).first()["f1"]
               if threshold is not None else None)
+        report = [r.asDict() for r in holdout_report(pairs, threshold).collect()] if best else []
         counts = frame.groupBy("split").agg(F.count(F.lit(1)).alias("n"),
                                             F.count_if(F.col("label") == 1).alias("pos")).collect()
         by_split = {r["split"]: r for r in counts}
@@ -124,6 +140,7 @@ def train_and_evaluate(employees: DataFrame, departments: DataFrame, params: dic
         "roc_auc": auc["roc_auc"],
         "best_threshold": threshold,
         "f1": f1,
+        "holdout_report": report,
     }
     return TrainingResult(model, run)
 
@@ -200,3 +217,51 @@ def trained_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel,
         train_churn_model(spark, tables_dir)
     model, _, meta = load_model(spark, path)
     return model, meta
+
+
+def churn_model_holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved model's confusion matrix and classification report on the
+    hold-out, as kept with its training run."""
+    _, meta = trained_model(spark, tables_dir)
+    if "holdout_report" not in meta["run"]:  # the run was recorded without one
+        train_churn_model(spark, tables_dir)
+        _, meta = trained_model(spark, tables_dir)
+    names = [part.split()[0] for part in HOLDOUT_REPORT.split(", ")]
+    return spark.createDataFrame([tuple(row[n] for n in names) for row in meta["run"]["holdout_report"]], HOLDOUT_REPORT)
+
+
+def feature_importance(model: PipelineModel, test: DataFrame, seed: int = 42) -> DataFrame:
+    """How much the ROC AUC on ``test`` falls when one feature's values are
+    moved among its rows, for each model input.
+
+    Rows stand in a random ring; each feature takes its values from the row a
+    random number of places further on, so one join permutes them all."""
+    shuffled = test.select("employee_code", "label", *MODEL_INPUTS) \
+        .withColumns({"_order": F.xxhash64("employee_code", F.lit(seed)), "_one": F.lit(1)})
+    ensure_checkpoint_dir(test.sparkSession)
+    ring = totals_before(shuffled, ["_order", "employee_code"], ["_one"]) \
+        .withColumnRenamed("_one_before", "place").drop("_order", "_one").checkpoint()
+    rows = ring.count()
+    steps = random.Random(seed)
+    moves = [F.struct(F.lit(name).alias("feature"), F.lit(step).alias("step")) for name, step in
+             [("", 0), *((name, steps.randrange(1, max(rows, 2))) for name in MODEL_INPUTS)]]
+    donors = ring.select(F.col("place").alias("donor"), F.struct(*MODEL_INPUTS).alias("given"))
+    moved = ring.select("*", F.inline(F.array(*moves))) \
+        .withColumn("donor", (F.col("place") + F.col("step")) % rows).join(donors, "donor") \
+        .withColumns({name: F.when(F.col("feature") == name, F.col("given")[name]).otherwise(F.col(name))
+                      for name in MODEL_INPUTS}).drop("given")
+    areas = evaluation.roc_auc(predict_proba(model, moved, "score"), by=["feature"]).select("feature", "roc_auc")
+    base = areas.filter("feature = ''").select("roc_auc").scalar()
+    importance = F.col("base_auc") - F.col("shuffled_auc")
+    # One row per feature, so a single window task is enough.
+    return areas.filter("feature != ''").select("feature", base.alias("base_auc"), F.col("roc_auc").alias("shuffled_auc")) \
+        .withColumn("importance", importance) \
+        .withColumn("rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), "feature")))
+
+
+def churn_model_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model's features ranked by how much its hold-out quality depends on
+    each, to explain what drives predicted churn."""
+    model, _ = trained_model(spark, tables_dir)
+    frame = training_frame(load_employees(spark, tables_dir), load_departments(spark, tables_dir))
+    return feature_importance(model, stratified_split(frame, test_share=0.2, seed=42).filter("split = 'test'"))

@@ -75,3 +75,23 @@ def test_band_agreement_with_scorecard(spark, sf0001):
     rows = scoring.band_agreement(training.model_scorer(model), employees, departments).collect()
     assert sum(r.employees for r in rows) == sum(r.employees for r in same.values())
     assert all(0.0 <= r.agreement <= 1.0 for r in rows)
+
+
+def test_holdout_report_and_feature_importance(spark, sf0001):
+    employees, departments = load_employees(spark, sf0001), load_departments(spark, sf0001)
+    result = training.train_and_evaluate(employees, departments, FEW_TREES)
+    report = {r["row_name"]: r for r in result.run["holdout_report"]}
+    assert list(report) and set(report) == {"0", "1", "accuracy", "macro avg", "weighted avg"}
+    assert report["1"]["f1"] == result.run["f1"]
+    assert report["1"]["support"] == result.run["n_test_positive"]
+    right = report["0"]["predicted_0"] + report["1"]["predicted_1"]
+    assert report["accuracy"]["f1"] == right / result.run["n_test"]
+
+    test = training.stratified_split(training_frame(employees, departments), test_share=0.2, seed=42) \
+        .filter("split = 'test'")
+    ranked = training.feature_importance(result.model, test).collect()
+    assert sorted(r.feature for r in ranked) == sorted(training.MODEL_INPUTS)
+    assert {r.base_auc for r in ranked} == {ranked[0].base_auc}
+    assert abs(ranked[0].base_auc - result.run["roc_auc"]) < 1e-12
+    assert [r["rank"] for r in sorted(ranked, key=lambda r: (-r.importance, r.feature))] == list(range(1, 14))
+    assert training.feature_importance(result.model, test).collect() == ranked

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -47,6 +49,29 @@ def test_request_stream_equals_batch_and_restarts_cleanly(spark, sf0001, tmp_pat
     assert read_prediction_log(spark, log).count() == batch.count()
 
 
+def test_earlier_delivery_in_a_later_batch_replaces_the_log_row(spark, sf0001, tmp_path):
+    src = str(tmp_path / "in")
+    _split_table(sf0001, "score_requests", src, 1)
+    true = pq.read_table(os.path.join(src, "score_requests.parquet", "part-000.parquet"))
+    # Made up for the test: each request first arrives with a neighbour's body,
+    # its true and earlier delivery follows in the next micro-batch.
+    late = true.to_pandas()
+    late["received_at"] += pd.Timedelta(days=90)
+    late["body"] = late["body"].shift(1)
+    first = os.path.join(src, "score_requests.parquet", "part-late.parquet")
+    pq.write_table(pa.Table.from_pandas(late, true.schema, preserve_index=False), first)
+    os.utime(first, (1_000_000_000, 1_000_000_000))
+    out, log, ck = str(tmp_path / "out"), str(tmp_path / "log"), str(tmp_path / "ck")
+    requests_stream.start_request_scoring(spark, src, rule_scorer, out, log, ck, available_now=True,
+                                          max_files_per_trigger=1).awaitTermination()
+    answers = normalise(requests_stream.current_answers(spark, out).select("churn_probability", "risk_level").collect())
+    batch = scoring.rule_score_requests(spark, sf0001)
+    assert answers == normalise(batch.select("churn_probability", "risk_level").collect())
+    logged = read_prediction_log(spark, log)
+    assert normalise(logged.select("churn_probability", "churn_risk_label").collect()) == answers
+    assert logged.select("id").distinct().count() == len(answers)
+
+
 def test_monitor_matches_kpis_and_survives_restart(spark, sf0001, tmp_path):
     src = str(tmp_path / "in")
     _split_table(sf0001, "prediction_logs", src, 4)

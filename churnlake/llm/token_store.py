@@ -3,11 +3,13 @@
 Ids are replaced by their frequency rank over the whole corpus, so frequent
 tokens become small numbers, and stored with 1 to 4 bytes each.  The lengths
 sit apart in control bytes, four lengths to a byte; a table of 256 rows turns
-control bytes back into lengths, so decoding is a few numpy operations.
+control bytes back into lengths, so decoding is a few numpy operations.  The
+token id of each rank is stored beside the documents: the folder decodes alone.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnlake.llm.common import read, tokenizer_json, written
+from churnlake.session import workspace
 
 # Row c: the byte lengths of the four values described by control byte c.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
@@ -93,11 +96,12 @@ def frequency_order(encoded: DataFrame) -> np.ndarray:
     return counts.sort_values(["n", "token"], ascending=[False, True])["token"].to_numpy(np.uint32)
 
 
-def write_token_store(docs: DataFrame, tokenizer: str, end_id: int) -> tuple[DataFrame, np.ndarray]:
-    """Write the store; return it as read back, with the id of each rank.
+def write_token_store(docs: DataFrame, tokenizer: str, end_id: int) -> str:
+    """Write the store to a new folder and return its path.
 
-    Columns: part and place (file order), doc_id, start (ids of all documents
-    before), n_tokens, control, data.  Null text counts as empty; documents
+    The table ``documents`` has part and place (file order), doc_id, start (ids
+    of all documents before), n_tokens, control, data; the table ``tokens`` has
+    the token_id of each rank.  Null text counts as empty; documents
     with equal doc_id follow each other by text, null doc_ids come first.
     An empty table gives an empty store.  Other columns are ignored."""
     encoded = encode_documents(docs, tokenizer, end_id)
@@ -121,12 +125,20 @@ def write_token_store(docs: DataFrame, tokenizer: str, end_id: int) -> tuple[Dat
     store = recoded.join(F.broadcast(offsets), "part").select(
         "part", "place", "doc_id", (F.col("offset") + F.col("before")).alias("start"),
         "n_tokens", "control", "data")
-    return written(store, "token-store"), by_rank
+    spark = docs.sparkSession
+    folder = workspace(spark, "text", f"token-store-{uuid.uuid4().hex}")
+    store.write.parquet(f"{folder}/documents")
+    spark.createDataFrame(list(enumerate(by_rank.tolist())), "rank long, token_id long") \
+        .coalesce(1).write.parquet(f"{folder}/tokens")
+    return folder
 
 
-def read_token_store(store: DataFrame, by_rank: np.ndarray) -> DataFrame:
-    """Decode the store: doc_id, start, n_tokens and the ids as little-endian
-    unsigned 32-bit integers."""
+def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the store in a folder: doc_id, start, n_tokens and the ids as
+    little-endian unsigned 32-bit integers."""
+    tokens = spark.read.parquet(f"{folder}/tokens").toPandas()  # the vocabulary bounds it
+    by_rank = tokens.sort_values("rank")["token_id"].to_numpy(np.uint32)
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch[["start", "n_tokens"]].assign(
@@ -134,13 +146,13 @@ def read_token_store(store: DataFrame, by_rank: np.ndarray) -> DataFrame:
                 ids=[by_rank[unpack(c, d, n)].astype("<u4").tobytes()
                      for c, d, n in zip(batch["control"], batch["data"], batch["n_tokens"])])
 
-    return store.mapInPandas(decode, "doc_id long, start long, n_tokens long, ids binary")
+    return spark.read.parquet(f"{folder}/documents").mapInPandas(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_store_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokenise all documents, store them, and return from the stored files
     each document's place, length and the checksum of its ids."""
-    store, by_rank = write_token_store(
+    folder = write_token_store(
         read(spark, tables_dir, "documents"), tokenizer_json("byte_bpe_50k.json"), end_id=2)
-    return read_token_store(store, by_rank).select(
+    return read_token_store(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -4,9 +4,9 @@ Page furniture repeats from document to document of a host, so normalised
 lines are hashed and the documents of the host that hold each one counted.
 Lines above the limit are removed, and documents left with little are rejected.
 
-A document counts under its smallest line hash, which exact copies share and
-near copies mostly do: text that is copied as a whole is no furniture.  The
-first document with a frequent line keeps it, so no text is lost altogether.
+Documents with the same lines count once: text that is copied as a whole is no
+furniture.  The first document with a frequent line keeps it, so no text is
+lost altogether.
 """
 
 from __future__ import annotations
@@ -73,9 +73,9 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", min_documents:
         "_key": F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"),
                          F.xxhash64("text").alias("text")),
         "_keys": line_keys(F.col("text"))})
-    hashed = written(docs.select("_host", "_key", F.array_distinct(
-        F.filter("_keys", lambda k: k["chars"] > 0)["line"]).alias("lines")).filter(F.size("lines") > 0)
-        .withColumn("copy", F.array_min("lines")), "line-hashes")
+    hashed = written(docs.select("_host", "_key", F.filter("_keys", lambda k: k["chars"] > 0)["line"].alias("lines"))
+                     .filter(F.size("lines") > 0).select(
+        "_host", "_key", F.array_distinct("lines").alias("lines"), F.xxhash64("lines").alias("copy")), "line-hashes")
     in_host = hashed.groupBy("_host").agg(F.count_distinct("copy").alias("documents"))
     lines = hashed.select("_host", "_key", "copy", F.explode("lines").alias("line"))
     frequent = lines.groupBy("_host", "line").agg(

@@ -4,6 +4,9 @@ Every block element gets a density: characters outside links per block tag in
 its subtree.  The subtree whose children's densities add up to the most holds
 the article.  The lowest density on the path from the body to that subtree is
 the page's threshold; blocks beside the path that reach it belong as well.
+
+Elements named like page furniture are left out first, unless they hold the
+article: a wrapper is often named after the sidebar or search field inside it.
 """
 
 from __future__ import annotations
@@ -39,12 +42,8 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 LIST_EDGES = frozenset("ul ol dl table".split())
 
 
-def unwanted(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is page furniture by its tag, class, id or role."""
-    if tag in HOLDERS:
-        return False
-    if tag in UNWANTED_TAGS or tag == "header" and not in_article:
-        return True
+def named_unwanted(attributes: str) -> bool:
+    """Whether a class, id or role names an element as page furniture."""
     names = {part for m in ATTRIBUTE.finditer(attributes)
              for part in NAME_PART.split((m[2] or m[3] or m[4] or "").lower())}
     return bool(names & UNWANTED_NAMES)
@@ -54,7 +53,7 @@ class Page:
     """The block elements of a page, in page order, with their own text."""
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.drop = ["html"], [-1], [False]
+        self.tags, self.parents, self.drop, self.named = ["html"], [-1], [False], [False]
         self.chars, self.linked = [0], [0]
         self.texts: list[tuple[int, str]] = []
         self.open, self.run, self.in_link, self.articles = [0], [], False, 0
@@ -66,6 +65,7 @@ class Page:
                 self._tag(m[3].lower(), bool(m[2]), m[4])
         self._text(source[at:])
         self._flush()
+        self._drop_named()
 
     def _text(self, raw: str) -> None:
         node = self.open[-1]
@@ -114,13 +114,41 @@ class Page:
         parent, node = self.open[-1], len(self.tags)
         self.tags.append(tag)
         self.parents.append(parent)
-        self.drop.append(self.drop[parent] or unwanted(tag, attributes, self.articles > 0))
+        self.drop.append(self.drop[parent] or tag in UNWANTED_TAGS or tag == "header" and not self.articles)
+        self.named.append(named_unwanted(attributes))
         self.chars.append(0)
         self.linked.append(0)
         if tag != "hr":
             self.open.append(node)
             self.articles += tag == "article"
 
+    def _drop_named(self) -> None:
+        """Drop what is named as furniture, but no element around the largest
+        <article> or <main>, nor one with most of the text outside links that
+        is left when the furniture inside and after it is gone."""
+        own = [chars - linked for chars, linked in zip(self.chars, self.linked)]
+        total, left = own[:], sum(own)
+        for node in range(len(own) - 1, 0, -1):
+            total[self.parents[node]] += total[node]
+        # A comment or teaser can be an <article> too, but is named as such.
+        around = max((n for n, tag in enumerate(self.tags) if tag in ("article", "main")
+                      and not self.drop[n] and not self.named[n]), key=total.__getitem__, default=0)
+        holders = set()
+        while around >= 0:
+            holders.add(around)
+            around = self.parents[around]
+        for node in range(len(own) - 1, 0, -1):
+            if self.named[node] and self.tags[node] not in HOLDERS and node not in holders and 2 * own[node] <= left:
+                self.drop[node] = True
+                left -= own[node]
+            else:
+                own[self.parents[node]] += own[node]
+        for node in range(1, len(own)):
+            if self.drop[self.parents[node]]:
+                self.drop[node] = True
+            if self.drop[node]:
+                self.chars[node] = self.linked[node] = 0
+
     def main_text(self) -> str:
         """The article's blocks in page order, joined by line ends."""
         count = len(self.tags)

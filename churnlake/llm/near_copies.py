@@ -7,6 +7,10 @@ emit all its pairs: its leader, the text that meets most others, is compared
 with every member.  Members outside the leader's class are then compared with
 the others, unless counts of their shingles by hash segment rule a link out.
 Every compared pair is verified on its full shingle sets.
+
+That gives the classes, but not all links inside them.  To count these, all
+texts of a class are compared, one pair of blocks of texts at a time; only the
+counts leave a task.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from churnlake.llm.common import WORD, WordHashes, read, window_hashes, words, w
 
 SHINGLE = 5
 SEGMENTS = 64  # a power of two
+BLOCK_TEXTS, BLOCK_SHINGLES = 500, 1_000_000
+COLUMNS = 4096  # shingles compared at a time
 
 
 def bands_and_rows(similarity: float, recall: float, most: int = 128) -> tuple[int, int]:
@@ -147,36 +153,108 @@ def components(links: DataFrame) -> DataFrame:
         labels = new.select("doc_id", F.col("new").alias("class_id"))
 
 
-def near_copy_classes(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """One row per row of ``docs``: doc_id, class_id (the smallest doc_id of its
-    class of copies and near copies), text_id (the smallest doc_id with the same
-    words) and n_links (verified links of that text to other texts).
-
-    doc_id names a text.  Rows with a null doc_id are in no class (null ids).
-    Texts without words, null among them, are copies of nothing.  Words are
-    compared in lower case; a text under five words matches its equals only.
-    Repeated rows stay; an empty table gives no rows; other columns are ignored."""
+def count_similar(sets: list[np.ndarray], blocks: np.ndarray, similarity: float) -> np.ndarray:
+    """For each set of hashes, how many others are that similar: sets of the
+    other block, or of the same one if all are of one block."""
+    order = np.argsort(blocks, kind="stable")
+    sizes = np.array([len(sets[i]) for i in order])
+    _, column, times = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(order)), sizes), times > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    by_column = np.argsort(column, kind="stable")
+    row, column = row[by_column], column[by_column]
+    cut = int(np.sum(blocks == blocks.min()))
+    one, two = (slice(None), slice(None)) if cut == len(order) else (slice(cut), slice(cut, None))
+    both = np.zeros((len(sizes[one]), len(sizes[two])))
+    for start in range(0, int(shared.sum()), COLUMNS):
+        here = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        has = np.zeros((len(order), COLUMNS), np.float32)
+        has[row[here], column[here] - start] = 1
+        both += has[one] @ has[two].T
+    similar = both >= similarity * (sizes[one][:, None] + sizes[two] - both)
+    counts = np.zeros(len(order), np.int64)
+    if cut == len(order):
+        np.fill_diagonal(similar, False)
+        counts[order] = similar.sum(axis=1)
+    else:
+        counts[order] = np.r_[similar.sum(axis=1), similar.sum(axis=0)]
+    return counts
+
+
+def count_links(classes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """(text_id, n_links): how many texts of its class each text is similar to."""
+    blocks = classes.join(texts.select("doc_id", "size"), "doc_id").groupBy("class_id").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    # A text goes to every pair of blocks that has its own.
+    placed = classes.join(blocks, "class_id").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")) \
+        .join(texts.select("doc_id", "shingles"), "doc_id") \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("class_id", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"),
+                "doc_id", "own", "shingles")
+    keys = ["class_id", "one", "two"]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def counted(key: tuple[int, int, int], rows: list[tuple]) -> pd.DataFrame:
+            ids, own, sets = zip(*rows)
+            whole = key[1] == key[2] or len(set(own)) == 2  # else one of the two blocks is empty
+            return pd.DataFrame({"text_id": ids, "n": count_similar(sets, np.array(own), similarity) if whole else 0})
+
+        key, rows = None, []
+        for batch in batches:
+            done = []
+            for *found, doc, own, shingles in zip(*(batch[c] for c in [*keys, "doc_id", "own", "shingles"])):
+                if tuple(found) != key:
+                    if rows:
+                        done.append(counted(key, rows))
+                    key, rows = tuple(found), []
+                rows.append((doc, own, shingles))
+            if done:
+                yield pd.concat(done)
+        if rows:
+            yield counted(key, rows)
+
+    return placed.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "text_id long, n long") \
+        .groupBy("text_id").agg(F.sum("n").alias("n_links"))
+
+
+def text_classes(docs: DataFrame, similarity: float = 0.8,
+                 recall: float = 0.999) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """doc_id, class_id and text_id as in ``near_copy_classes``; the class of
+    each text that has links; and the shingles of texts."""
     bands, rows = bands_and_rows(similarity, recall)
-    named = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = written(sign(named, bands, rows), "signatures")
+    given = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    signed = written(sign(given, bands, rows), "signatures")
     wordy = signed.filter(F.col("doc_id").isNotNull() & (F.size("buckets") > 0))
     first = wordy.groupBy("content").agg(F.min("doc_id").alias("text_id"))
     met = wordy.join(first, F.col("doc_id") == F.col("text_id"), "left_semi").dropDuplicates(["doc_id"]) \
         .select("doc_id", F.explode("buckets").alias("bucket"))
     shared = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     buckets = written(met.join(shared, "bucket"), "buckets")
-    texts = written(named.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
-                    .dropDuplicates(["doc_id"]).select("doc_id", shingles(F.col("text")).alias("shingles")), "texts")
+    texts = written(given.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
+                    .dropDuplicates(["doc_id"]).select("doc_id", shingles(F.col("text")).alias("shingles"))
+                    .withColumn("size", F.size("shingles")), "texts")
     links = written(find_links(buckets, texts, similarity), "links")
-    counts = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id") \
-        .agg(F.count(F.lit(1)).alias("n_links"))
-    classes = components(links).withColumnRenamed("doc_id", "text_id")
-    return signed.select("doc_id", F.when(F.size("buckets") > 0, F.col("content")).alias("content")) \
+    classes = components(links)
+    named = signed.select("doc_id", F.when(F.size("buckets") > 0, F.col("content")).alias("content")) \
         .join(first, "content", "left").withColumn("text_id", F.when(
             F.col("doc_id").isNotNull(), F.coalesce("text_id", "doc_id"))) \
-        .join(classes, "text_id", "left").join(counts, "text_id", "left") \
-        .select("doc_id", F.coalesce("class_id", "text_id").alias("class_id"), "text_id",
-                F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .join(classes.withColumnRenamed("doc_id", "text_id"), "text_id", "left") \
+        .select("doc_id", F.coalesce("class_id", "text_id").alias("class_id"), "text_id")
+    return named, classes, texts
+
+
+def near_copy_classes(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """One row per row of ``docs``: doc_id, class_id (the smallest doc_id of its
+    class of copies and near copies), text_id (the smallest doc_id with the same
+    words) and n_links (how many different texts are that similar to its text).
+
+    doc_id names a text.  Rows with a null doc_id are in no class (null ids).
+    Texts without words, null among them, are copies of nothing.  Words are
+    compared in lower case; a text under five words matches its equals only.
+    Repeated rows stay; an empty table gives no rows; other columns are ignored."""
+    named, classes, texts = text_classes(docs, similarity, recall)
+    return named.join(count_links(classes, texts, similarity), "text_id", "left") \
+        .select("doc_id", "class_id", "text_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def near_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,6 +265,6 @@ def near_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is the smallest of its class, once
     each; rows without a doc_id stay."""
-    kept = near_copy_classes(docs).filter(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
+    kept = text_classes(docs)[0].filter(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]) \
         .unionByName(docs.filter(F.col("doc_id").isNull()))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_steps(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, ``size`` at a time, so that few of them are unpacked at once."""
+    for batch in batches:
+        for at in range(0, len(batch), size):
+            yield batch.slice(at, size)
+
+
 def tokenizer_json(name: str, folder: str | None = None) -> str:
     """A tokenizer definition file as text, from ``folder`` or TOKENIZER_DIR.
     It is a few MB whatever the data, and travels to the tasks as a value."""
@@ -69,7 +77,7 @@ class WordHashes(dict):
     """64-bit hashes of words, kept for the words a task has seen lately."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word.encode())
         return value

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlake.llm.common import WORD, written
+from churnlake.llm.common import WORD, in_steps, written
 
-WORDS_PER_PASS = 400_000
+TEXTS_PER_PASS, TILES_PER_STEP, WORDS_PER_BATCH = 256, 64, 200_000
 TILE = 2048  # words between the first and the last boundary of a tile, or 16 octaves if more
 # How far runs are followed from a boundary, in multiples of m.  Fragments from
 # neighbouring boundaries then overlap by more than a period.
@@ -125,30 +125,24 @@ def find_runs(docs: DataFrame, least_words: int = 6, least_copies: int = 4) -> D
         raise ValueError("runs of fewer than four copies may lack a boundary")
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, texts = batch.column("document").to_pylist(), batch.column("text").to_pylist()
-            at = 0
-            while at < len(texts):
-                end, size = at, 0
-                while end < len(texts) and (end == at or size + len(texts[end]) <= 6 * WORDS_PER_PASS):
-                    size, end = size + len(texts[end]), end + 1
-                for text, octave, first, boundaries, words in repeating_tiles(texts[at:end], least_copies):
-                    yield names[at + text], octave, first, boundaries, words
-                at = end
+        for rows in in_steps(batches, TEXTS_PER_PASS):
+            names, texts = rows.column("document").to_pylist(), rows.column("text").to_pylist()
+            for text, octave, first, boundaries, words in repeating_tiles(texts, least_copies):
+                yield names[text], octave, first, boundaries, words
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for row in tiles(batches):
             rows.append(row)
             size += len(row[4])
-            if size > WORDS_PER_PASS:
+            if size > WORDS_PER_BATCH:
                 yield tile_batch(rows)
                 rows, size = [], 0
         if rows:
             yield tile_batch(rows)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_steps(batches, TILES_PER_STEP):
             rows = []
             for tile in batch.to_pylist():
                 rows += [(tile["document"], period, tile["first"] + start, tile["first"] + end)
@@ -215,7 +209,8 @@ def collapse_repeats(docs: DataFrame) -> DataFrame:
         .groupBy(F.col("document").alias("_document"))
         .agg(F.array_sort(F.collect_list(F.struct("start", "length", "period"))).alias("runs")), "runs")
     runs = F.coalesce("runs", F.array().cast(found.schema["runs"].dataType))
-    return docs.withColumn("_document", name).join(found, "_document", "left").drop("_document") \
+    # At every size the same join: whether the runs could be broadcast grows with the texts.
+    return docs.withColumn("_document", name).join(found.hint("merge"), "_document", "left").drop("_document") \
         .withColumn("runs", runs) \
         .withColumn("collapsed", without_spans(
             F.coalesce("text", F.lit("")), F.transform("runs", lambda r: r["start"] + r["period"]),

@@ -9,16 +9,18 @@ token id of each rank is stored beside the documents: the folder decodes alone.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnlake.llm.common import read, tokenizer_json, written
+from churnlake.llm.common import in_steps, read, tokenizer_json, written
 from churnlake.session import workspace
 
 # Row c: the byte lengths of the four values described by control byte c.
@@ -45,6 +47,12 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
+def with_binaries(rows: pa.RecordBatch, **columns: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [*rows.columns, *[pa.array(values, pa.binary()) for values in columns.values()]],
+        [*rows.schema.names, *columns])
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Ids of every document in ascending doc_id order, written once.
 
@@ -54,23 +62,23 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text") \
         .withColumn("part", F.spark_partition_id())
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core.  Threads of the tokenizer's own would each keep memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model, before, place = Tokenizer.from_str(tokenizer), 0, 0
-        for batch in batches:
-            for i in range(0, len(batch), TEXTS_PER_CALL):
-                rows = batch.iloc[i:i + TEXTS_PER_CALL]
-                ids = [np.array([*e.ids, end_id], "<u4") for e in model.encode_batch_fast(
-                    rows["text"].tolist(), add_special_tokens=False)]
-                sizes = np.array([len(x) for x in ids])
-                yield pd.DataFrame({
-                    "part": rows["part"], "place": np.arange(place, place + len(rows)),
-                    "doc_id": rows["doc_id"].astype("Int64"),
-                    "before": before + np.cumsum(sizes) - sizes, "n_tokens": sizes,
-                    # Two bytes hold most vocabularies; larger ids take four.
-                    "ids": [(x.astype("<u2") if x.max() < 1 << 16 else x).tobytes() for x in ids]})
-                before, place = before + int(sizes.sum()), place + len(rows)
-
-    return written(ordered.mapInPandas(
+        for rows in in_steps(batches, TEXTS_PER_CALL):
+            ids = [np.array([*e.ids, end_id], "<u4") for e in model.encode_batch_fast(
+                rows.column("text").to_pylist(), add_special_tokens=False)]
+            sizes = np.array([len(x) for x in ids])
+            yield pa.RecordBatch.from_arrays([
+                rows.column("part"), pa.array(np.arange(place, place + len(rows))), rows.column("doc_id"),
+                pa.array(before + np.cumsum(sizes) - sizes), pa.array(sizes),
+                # Two bytes hold most vocabularies; larger ids take four.
+                pa.array([(x.astype("<u2") if x.max() < 1 << 16 else x).tobytes() for x in ids], pa.binary())],
+                ["part", "place", "doc_id", "before", "n_tokens", "ids"])
+            before, place = before + int(sizes.sum()), place + len(rows)
+
+    return written(ordered.mapInArrow(
         encode, "part int, place long, doc_id long, before long, n_tokens long, ids binary"), "token-ids")
 
 
@@ -109,18 +117,17 @@ def write_token_store(docs: DataFrame, tokenizer: str, end_id: int) -> str:
     rank_of = np.zeros(int(by_rank.max()) + 1 if len(by_rank) else 0, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
 
-    def recode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            packed = [pack(rank_of[_ids(raw, n)]) for raw, n in zip(batch["ids"], batch["n_tokens"])]
-            yield batch.drop(columns="ids").assign(
-                doc_id=batch["doc_id"].astype("Int64"),
-                control=[p[0] for p in packed], data=[p[1] for p in packed])
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_steps(batches, TEXTS_PER_CALL):
+            packed = [pack(rank_of[_ids(raw, n)]) for raw, n in zip(
+                rows.column("ids").to_pylist(), rows.column("n_tokens").to_pylist())]
+            yield with_binaries(rows.drop_columns("ids"), control=[p[0] for p in packed], data=[p[1] for p in packed])
 
     # One row for each part, so the offsets are a small table.
     offsets = encoded.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
-    recoded = encoded.mapInPandas(
+    recoded = encoded.mapInArrow(
         recode, "part int, place long, doc_id long, before long, n_tokens long, control binary, data binary")
     store = recoded.join(F.broadcast(offsets), "part").select(
         "part", "place", "doc_id", (F.col("offset") + F.col("before")).alias("start"),
@@ -139,14 +146,13 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     tokens = spark.read.parquet(f"{folder}/tokens").toPandas()  # the vocabulary bounds it
     by_rank = tokens.sort_values("rank")["token_id"].to_numpy(np.uint32)
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[["start", "n_tokens"]].assign(
-                doc_id=batch["doc_id"].astype("Int64"),
-                ids=[by_rank[unpack(c, d, n)].astype("<u4").tobytes()
-                     for c, d, n in zip(batch["control"], batch["data"], batch["n_tokens"])])
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_steps(batches, TEXTS_PER_CALL):
+            yield with_binaries(rows.select(["doc_id", "start", "n_tokens"]), ids=[
+                by_rank[unpack(*packed)].astype("<u4").tobytes()
+                for packed in zip(*[rows.column(c).to_pylist() for c in ("control", "data", "n_tokens")])])
 
-    return spark.read.parquet(f"{folder}/documents").mapInPandas(decode, "doc_id long, start long, n_tokens long, ids binary")
+    return spark.read.parquet(f"{folder}/documents").mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_store_digest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,18 +14,19 @@ import os
 from collections.abc import Iterator
 from math import inf
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnlake.llm.common import read, tokenizer_json
+from churnlake.llm.common import in_steps, read, tokenizer_json
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Below U+0300 no characters combine, and lower case needs no context.
 COMPOSED = regex.compile("[̀-\U0010ffff]")
-WORDS_KEPT = 500_000
+WORDS_KEPT, PAIRS_KEPT = 80_000, 300_000  # a few tens of MB in each task
+TEXTS_PER_STEP = 256
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -95,7 +96,7 @@ class WordEncoder:
 
     def encode(self, words: set[str]) -> dict[str, list[str]]:
         """The tokens of each word."""
-        if len(self.allowed) > 4 * WORDS_KEPT:
+        if len(self.allowed) > PAIRS_KEPT:
             self.allowed.clear()
         found: dict[str, list[str]] = {}
         path, last = "", [""]
@@ -126,9 +127,11 @@ def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
     added = {"token_ids": "string", "n_tokens": "long", "decoded": "string"}
     docs = docs.drop(*added).withColumn("_text", F.coalesce("text", F.lit("")))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, normalizer = WordEncoder(definition), Tokenizer.from_str(definition).normalizer
+        # Recent words and those of the generation before them.
         known: dict[str, tuple[int, str, str]] = {}
+        earlier: dict[str, tuple[int, str, str]] = {}
 
         def split(text: str) -> list[str]:
             found: list[str] = []
@@ -140,25 +143,27 @@ def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
                     found += WORD.findall(plain)
             return found
 
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.iloc[at:at + 256]
-                texts = [split(t) for t in rows["_text"]]
-                if len(known) > WORDS_KEPT:
-                    known.clear()
-                new = set().union(*texts).difference(known)
-                for name in new & special.keys():
-                    known[name] = (1, str(special[name]), name)
-                for word, tokens in encoder.encode(new - special.keys()).items():
-                    known[word] = (len(tokens), " ".join(str(encoder.ids[t]) for t in tokens), " ".join(tokens))
-                coded = [[known[w] for w in text] for text in texts]
-                yield rows.drop(columns="_text").assign(
-                    token_ids=[" ".join([c[1] for c in text]) for text in coded],
-                    n_tokens=[sum([c[0] for c in text]) for text in coded],
-                    decoded=[" ".join([c[2] for c in text]) for text in coded])
-
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.drop("_text").schema]
-    return docs.mapInPandas(run, ", ".join(kept + [f"{k} {v}" for k, v in added.items()]))
+        for rows in in_steps(batches, TEXTS_PER_STEP):
+            texts = [split(t) for t in rows.column("_text").to_pylist()]
+            if len(known) > WORDS_KEPT:
+                known, earlier = {}, known
+            new = set().union(*texts).difference(known)
+            known.update((word, earlier[word]) for word in new & earlier.keys())
+            new.difference_update(known)
+            for name in new & special.keys():
+                known[name] = (1, str(special[name]), name)
+            for word, tokens in encoder.encode(new - special.keys()).items():
+                known[word] = (len(tokens), " ".join([str(encoder.ids[t]) for t in tokens]), " ".join(tokens))
+            coded = [[known[w] for w in text] for text in texts]
+            yield pa.RecordBatch.from_arrays([*rows.drop_columns("_text").columns,
+                                              pa.array([" ".join([c[1] for c in text]) for text in coded], pa.string()),
+                                              pa.array([sum([c[0] for c in text]) for text in coded], pa.int64()),
+                                              pa.array([" ".join([c[2] for c in text]) for text in coded], pa.string())],
+                                             [*kept.names, *added])
+
+    kept = docs.drop("_text").schema
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
+    return docs.mapInArrow(run, ", ".join(columns + [f"{k} {v}" for k, v in added.items()]))
 
 
 def word_bpe_digest(spark: SparkSession, tables_dir: str) -> DataFrame:

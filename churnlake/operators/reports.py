@@ -40,12 +40,12 @@ def api_log(log: DataFrame) -> DataFrame:
 def filter_predictions(log: DataFrame, risk: str = ALL, department: str = ALL,
                        min_probability: float = 0.0) -> DataFrame:
     """Report filters: exact band, exact department, probability >= minimum.
-    The value 'all' turns an equality off."""
+    The value 'all' turns an equality off; a NaN probability meets no minimum."""
     if risk != ALL:
         log = log.where(F.col("churn_risk_label") == F.lit(risk))
     if department != ALL:
         log = log.where(F.col("department_name") == F.lit(department))
-    return log.where(F.col(P) >= F.lit(float(min_probability)))
+    return log.where(nan_to_null(F.col(P)) >= F.lit(float(min_probability)))
 
 
 def predictions_newest_first(log: DataFrame, source: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import logging
 import posixpath
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -24,18 +23,17 @@ from churnlake.operators import features
 from churnlake.operators import requests as request_ops
 from churnlake.operators.scorecard import rule_scorer
 from churnlake.session import workspace
-from churnlake.sources.lake import (MissingValue, append_prediction_log, dataset_key,
-                                    publish_partition)
+from churnlake.sources.lake import dataset_key, publish_partition
+from churnlake.sources.prediction_log import PredictionLog
 from churnlake.sources.tables import (load_departments, load_employees, load_score_requests,
                                       table_path)
 
 Scorer = Callable[[DataFrame], DataFrame]
-LOGGER = logging.getLogger(__name__)
 
 
-def log_root(spark: SparkSession, tables_dir: str) -> str:
-    """The lake prediction log that jobs on this dataset append to."""
-    return workspace(spark, "lake", dataset_key(tables_dir), "prediction_log")
+def prediction_log(spark: SparkSession, tables_dir: str) -> PredictionLog:
+    """The prediction log that jobs on this dataset append to."""
+    return PredictionLog(spark, workspace(spark, "lake", dataset_key(tables_dir), "prediction_log"))
 
 
 def quarantine_root(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -66,39 +64,22 @@ def score_population(scorer: Scorer, employees: DataFrame, departments: DataFram
                          risk_label(F.col("churn_probability")).alias("churn_risk_label"))
 
 
-def publish_batch_run(scored: DataFrame, log: str, run_id: str,
-                      created_at: datetime | None = None) -> bool:
-    """Append one batch run to the log (all or nothing; a known run id is a
-    no-op).  Returns whether rows were published; raises PublishError when
-    the run was refused, e.g. for a null gender."""
-    stamp = created_at or datetime.now(timezone.utc).replace(tzinfo=None)
-    return append_prediction_log(scored, log, "batch", run_id, stamp,
-                                 key=F.col("employee_code"))
-
-
-def _publish_reporting(scored: DataFrame, log: str, run_id: str) -> None:
-    """Publish a run; one refused for a null in a required column leaves the
-    log untouched and is reported.  Any other failure raises."""
-    try:
-        publish_batch_run(scored, log, run_id)
-    except MissingValue as exc:
-        LOGGER.warning("batch run %s not published: %s", run_id, exc)
-
-
 def scores_root(spark: SparkSession, tables_dir: str) -> str:
     """Per-run employee scores (with the employee code the log does not keep)."""
     return workspace(spark, "lake", dataset_key(tables_dir), "employee_scores")
 
 
-def _score_once_and_publish(spark: SparkSession, tables_dir: str, scored: DataFrame,
-                            run: str) -> DataFrame:
-    """Write the run's scores once, append the log from them, and return them:
-    scoring (model inference included) runs a single time."""
+def score_once_and_log(spark: SparkSession, tables_dir: str, scored: DataFrame, run: str,
+                       created_at: datetime | None = None) -> DataFrame:
+    """Write the run's scores once, log them from there, and return them, so that
+    scoring (model inference included) runs a single time.  Employees whose row
+    the log cannot hold, such as those without a gender, go to its quarantine."""
     root = scores_root(spark, tables_dir)
     publish_partition(scored, root, {"run_id": run})
-    stored = spark.read.parquet(posixpath.join(root, f"run_id={run}"))
-    _publish_reporting(stored, log_root(spark, tables_dir), run)
-    return stored.select(*scored.columns)
+    stored = spark.read.schema(scored.schema).parquet(posixpath.join(root, f"run_id={run}"))
+    stamp = created_at or datetime.now(timezone.utc).replace(tzinfo=None)
+    prediction_log(spark, tables_dir).append(stored, "batch", run, stamp, key=F.col("employee_code"))
+    return stored
 
 
 def rule_score_employees(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
@@ -106,8 +87,9 @@ def rule_score_employees(spark: SparkSession, tables_dir: str, run_id: str | Non
     log with source 'batch', and return the scored rows."""
     scored = score_population(rule_scorer, load_employees(spark, tables_dir),
                               load_departments(spark, tables_dir))
-    run = run_id or "rule-" + snapshot_run_id(spark, tables_dir, "employees", "departments")
-    return _score_once_and_publish(spark, tables_dir, scored, run)
+    rules = hashlib.sha1(str((rule_score(), risk_label(F.col("p")))).encode()).hexdigest()[:8]
+    run = run_id or f"rule-{rules}-" + snapshot_run_id(spark, tables_dir, "employees", "departments")
+    return score_once_and_log(spark, tables_dir, scored, run)
 
 
 def batch_score_employees(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
@@ -120,7 +102,7 @@ def batch_score_employees(spark: SparkSession, tables_dir: str, run_id: str | No
     model_id = hashlib.sha1(json.dumps(meta.get("run", {}), sort_keys=True).encode()).hexdigest()[:8]
     run = run_id or f"model-{model_id}-" + snapshot_run_id(spark, tables_dir, "employees",
                                                            "departments")
-    return _score_once_and_publish(spark, tables_dir, scored, run)
+    return score_once_and_log(spark, tables_dir, scored, run)
 
 
 def band_agreement(scorer: Scorer, employees: DataFrame, departments: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ import pytest
 from churnlake.operators import departments as dept_ops
 from churnlake.operators import requests as request_ops
 from churnlake.plans import employee_reports, log_reports, migration, model_prep
-from churnlake.sources import lake
 from conftest import duck, normalise
 from test_requests import python_reason
 
@@ -73,17 +72,12 @@ def test_new_departments_numbered_in_code_point_order(spark, sf001):
     assert sorted((r.id, r.department_name) for r in got.collect()) == expected
 
 
-def test_migration_round_trip(spark, sf0001, tmp_path):
+def test_migration_round_trip(spark, sf0001):
     source = spark.read.parquet(os.path.join(sf0001, "prediction_logs.parquet"))
-    root = str(tmp_path / "lake_log")
-    assert migration.migrate_log(source, root, "m1") is True
-    assert migration.migrate_log(source, root, "m1") is False
-    copied = lake.read_prediction_log(spark, root)
-    expected = migration.migrated_rows(source)
-    assert normalise(copied.collect()) == normalise(expected.collect())
+    copied = migration.migrate_prediction_log(spark, sf0001, run_id="m1")
+    assert migration.migrate_prediction_log(spark, sf0001, run_id="m1").count() == source.count()
+    assert normalise(copied.collect()) == normalise(migration.migrated_rows(source).collect())
     assert copied.where("isnan(churn_probability) OR isnan(salary)").count() == 0
-    assert lake.read_prediction_log(spark, root).where("prediction_source = 'api'").count() == \
-        source.where("prediction_source = 'api'").count()
 
 
 TRAINING_FRAME_SQL = f"""

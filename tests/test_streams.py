@@ -12,7 +12,7 @@ import pytest
 
 from churnlake.operators.scorecard import rule_scorer
 from churnlake.plans import log_reports, scoring
-from churnlake.sources.lake import read_prediction_log
+from churnlake.sources.prediction_log import PredictionLog
 from churnlake.streaming import monitor, requests_stream
 from conftest import normalise
 
@@ -40,13 +40,13 @@ def test_request_stream_equals_batch_and_restarts_cleanly(spark, sf0001, tmp_pat
     answers = requests_stream.current_answers(spark, out)
     batch = scoring.rule_score_requests(spark, sf0001)
     assert normalise(answers.collect()) == normalise(batch.collect())
-    logged = read_prediction_log(spark, log)
+    logged = PredictionLog(spark, log).read()
     assert logged.count() == batch.count()
     assert logged.select("id").distinct().count() == batch.count()
     again = requests_stream.start_request_scoring(
         spark, src, rule_scorer, out, log, ck, available_now=True)
     again.awaitTermination()
-    assert read_prediction_log(spark, log).count() == batch.count()
+    assert PredictionLog(spark, log).read().count() == batch.count()
 
 
 def test_earlier_delivery_in_a_later_batch_replaces_the_log_row(spark, sf0001, tmp_path):
@@ -67,7 +67,7 @@ def test_earlier_delivery_in_a_later_batch_replaces_the_log_row(spark, sf0001, t
     answers = normalise(requests_stream.current_answers(spark, out).select("churn_probability", "risk_level").collect())
     batch = scoring.rule_score_requests(spark, sf0001)
     assert answers == normalise(batch.select("churn_probability", "risk_level").collect())
-    logged = read_prediction_log(spark, log)
+    logged = PredictionLog(spark, log).read()
     assert normalise(logged.select("churn_probability", "churn_risk_label").collect()) == answers
     assert logged.select("id").distinct().count() == len(answers)
 
@@ -101,7 +101,7 @@ def test_bounded_state_stream_answers_every_request_once(spark, sf0001, tmp_path
     answers = requests_stream.current_answers(spark, out)
     batch = scoring.rule_score_requests(spark, sf0001)
     assert normalise(answers.collect()) == normalise(batch.collect())
-    assert read_prediction_log(spark, log).count() == batch.count()
+    assert PredictionLog(spark, log).read().count() == batch.count()
 
 
 def test_monitor_rollup_gives_the_report_panels(spark, sf0001, tmp_path):
@@ -120,3 +120,43 @@ def test_monitor_rollup_gives_the_report_panels(spark, sf0001, tmp_path):
     volume = {r.department_name: r.predictions for r in panels["department_volume"].collect()}
     assert volume == {r.department_name: r.predictions
                       for r in log_reports.department_prediction_volume(spark, sf0001).collect()}
+
+
+def _deliveries(folder, batches):
+    """Files of made-up requests, one micro-batch each: (id, day, salary)."""
+    os.makedirs(os.path.join(folder, "score_requests.parquet"))
+    body = ('{"department_name": "Sales", "gender": "F", "job_title": "Rep", "salary": %s, "performance_score": 3,'
+            ' "engagement_score": 3, "absenteeism_rate": 0.1, "overtime_hours_monthly": 5, "promoted_last_2y": false}')
+    for i, rows in enumerate(batches):
+        table = pa.table({
+            "request_id": [r[0] for r in rows],
+            "received_at": pa.array([pd.Timestamp(2024, 12, r[1]) for r in rows], pa.timestamp("us")),
+            "body": pa.array([None if r[2] is None else body % r[2] for r in rows], pa.string())})
+        path = os.path.join(folder, "score_requests.parquet", f"part-{i}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_000_000_000 + i, 1_000_000_000 + i))
+
+
+def test_late_requests_reach_the_quarantine_and_are_forgotten(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _deliveries(src, [[("a", 1, 10), ("b", 9, 20), ("x", 9, '"?"')], [("b", 8, 30), ("a", 2, 40), ("c", 20, 50)],
+                      [("b", 12, 60), ("d", 11, 70)]])
+    requests_stream.start_request_scoring(
+        spark, src, rule_scorer, out, str(tmp_path / "log"), str(tmp_path / "ck"), available_now=True,
+        max_files_per_trigger=1, state_retention="5 days").awaitTermination()
+    aside = spark.read.parquet(os.path.join(out, "quarantine")).select("request_id", "reason").collect()
+    assert sorted(map(tuple, aside)) == [("a", "late"), ("b", "late"), ("d", "late"), ("x", "bad_type:salary")]
+    logged = PredictionLog(spark, str(tmp_path / "log")).read()
+    assert sorted(r.salary for r in logged.collect()) == [10.0, 30.0, 50.0]
+    assert {r.request_id for r in requests_stream.current_answers(spark, out).collect()} == {"a", "b", "c"}
+    remembered = spark.read.parquet(os.path.join(out, "remembered", "batch_id=2"))
+    assert [r.request_id for r in remembered.collect()] == ["c"]
+
+
+def test_missing_body_loses_a_tie(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _deliveries(src, [[("a", 1, None), ("a", 1, 10)]])
+    requests_stream.start_request_scoring(spark, src, rule_scorer, out, str(tmp_path / "log"), str(tmp_path / "ck"),
+                                          available_now=True).awaitTermination()
+    assert [r.request_id for r in requests_stream.current_answers(spark, out).collect()] == ["a"]
+    assert scoring.rule_score_requests(spark, src).count() == 1

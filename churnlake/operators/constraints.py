@@ -1,8 +1,9 @@
 """Table constraint checks, reported as (rule, column, violations) rows.
 
-Declared defaults are applied first.  NOT NULL, length and NaN rules share
-one aggregation pass; each uniqueness rule is one grouped count (combined
-map-side); each foreign key is one anti-join against its parent.
+Declared defaults are applied first.  A row gives one mark for each rule that
+it breaks by itself, and one with its key for each uniqueness and foreign-key
+rule.  All marks are counted by rule and key in one shuffle, together with the
+keys of the parent tables, so every table is read once.
 """
 
 from __future__ import annotations
@@ -49,30 +50,28 @@ def constraint_report(df: DataFrame, spec: ConstraintSpec) -> DataFrame:
     order = ([("not_null", c) for c in spec.not_null] + [("unique", c) for c in spec.unique]
              + [("max_length", c) for c in spec.max_length]
              + [("foreign_key", c) for c in spec.foreign_keys] + [("nan", c) for c in spec.nan])
-    checks = row_violations(spec)
-    parts = []
-    if checks:
-        counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}")
-                          for i, (_, _, cond) in enumerate(checks)])
-        parts.append(counts.select(F.inline(F.array(*[
-            _row(rule, col, F.col(f"c{i}")) for i, (rule, col, _) in enumerate(checks)]))))
-    for c in spec.unique:
-        dup = (df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > 1).agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_v")))
-        parts.append(dup.select(_row("unique", c, F.col("_v")).alias("r")).select("r.*"))
-    for c, (parent, parent_col) in spec.foreign_keys.items():
-        keys = parent.select(F.col(parent_col).alias("_parent_key"))
-        orphans = df.where(F.col(c).isNotNull()).join(
-            keys, F.col(c) == F.col("_parent_key"), "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("_v"))
-                     .select(_row("foreign_key", c, F.col("_v")).alias("r")).select("r.*"))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    position = F.lit(None).cast("int")
-    for i, (rule, col) in enumerate(order):
-        position = F.when((F.col("rule") == rule) & (F.col("column") == col), F.lit(i)).otherwise(position)
-    return report.withColumn("_pos", position).orderBy("_pos").drop("_pos")
+    conditions = {(rule, col): cond for rule, col, cond in row_violations(spec)}
+
+    def mark(number: int, rule: tuple[str, str]) -> Column:
+        own = rule in conditions
+        key = F.lit(None) if own else F.col(rule[1])
+        applies = F.coalesce(conditions[rule], F.lit(False)) if own else key.isNotNull()
+        return F.when(applies, F.struct(F.lit(number).alias("rule"), key.cast("string").alias("key")))
+
+    marks = df.select(F.inline(F.filter(F.array(*[mark(i, rule) for i, rule in enumerate(order)]),
+                                        lambda m: m.isNotNull()))).withColumn("parent", F.lit(False))
+    for column, (parent, parent_key) in spec.foreign_keys.items():
+        marks = marks.unionByName(parent.select(
+            F.lit(order.index(("foreign_key", column))).alias("rule"),
+            F.col(parent_key).cast("string").alias("key"), F.lit(True).alias("parent")))
+    keys = marks.groupBy("rule", "key").agg(F.count_if(~F.col("parent")).alias("n"), F.max("parent").alias("known"))
+
+    def violations(number: int, rule: str) -> Column:
+        broken = {"unique": F.col("n") > 1, "foreign_key": ~F.col("known")}.get(rule, F.lit(True))
+        return F.coalesce(F.sum(F.when((F.col("rule") == number) & broken, F.col("n"))), F.lit(0))
+
+    counts = keys.agg(*[violations(i, rule).alias(f"c{i}") for i, (rule, _) in enumerate(order)])
+    return counts.select(F.inline(F.array(*[_row(rule, col, F.col(f"c{i}")) for i, (rule, col) in enumerate(order)])))
 
 
 def violating_rows(df: DataFrame, spec: ConstraintSpec, conflicting_key: str | None = None) -> DataFrame:

@@ -95,9 +95,7 @@ def department_volume(log: DataFrame) -> DataFrame:
 def probability_histogram(log: DataFrame, bins: int = 20) -> DataFrame:
     """Counts over ``bins`` equal bins of [0, 1]; 1.0 falls in the last bin
     and NaN is left out.  Only non-empty bins appear."""
-    p = nan_to_null(F.col(P))
-    b = F.least(F.floor(p * F.lit(bins)), F.lit(bins - 1)).cast("int")
-    return (log.where(p.isNotNull()).groupBy(b.alias("bin"))
+    return (log.where(nan_to_null(F.col(P)).isNotNull()).groupBy(_bin(bins).alias("bin"))
             .agg(F.count(F.lit(1)).alias("predictions"))
             .select("bin", (F.col("bin") / F.lit(float(bins))).alias("lower"),
                     ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"), "predictions")
@@ -121,15 +119,38 @@ def top_risk_department(log: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- shared cells
 
-def report_cells(log: DataFrame) -> DataFrame:
-    """Rows, probability sum and probability count per (department, band):
-    one small aggregate from which KPIs, band counts and department rankings
-    all follow, so a report needs a single shuffle of the log for them."""
+def _bin(bins: int) -> Column:
+    return F.least(F.floor(nan_to_null(F.col(P)) * F.lit(bins)), F.lit(bins - 1)).cast("int")
+
+
+def report_cells(log: DataFrame, min_probability: float = 0.0, bins: int = 20) -> DataFrame:
+    """Rows, probability sum and probability count per source, department, band,
+    probability bin, side of every contrast, and whether the probability
+    reaches the minimum.  All counts, means, bins and contrasts of a report
+    follow from these few thousand cells, so the log is read once for them."""
     p = nan_to_null(F.col(P))
-    return log.groupBy("department_name", "churn_risk_label").agg(
+    sides = [F.when(c.exposed, True).when(c.comparison, False).alias(c.name) for c in contrasts()]
+    return log.groupBy("prediction_source", "department_name", "churn_risk_label", _bin(bins).alias("bin"),
+                       F.coalesce(p >= F.lit(float(min_probability)), F.lit(False)).alias("likely"), *sides).agg(
         F.count(F.lit(1)).alias("n"), F.sum(p).alias("p_sum"), F.count(p).alias("p_n"))
 
 
+def filter_cells(cells: DataFrame, risk: str = ALL, department: str = ALL) -> DataFrame:
+    """The cells of the rows that ``filter_predictions`` keeps."""
+    if risk != ALL:
+        cells = cells.where(F.col("churn_risk_label") == F.lit(risk))
+    if department != ALL:
+        cells = cells.where(F.col("department_name") == F.lit(department))
+    return cells.where("likely")
+
+
+def histogram_from_cells(cells: DataFrame, bins: int = 20) -> DataFrame:
+    """Counts over equal bins of [0, 1]; see ``probability_histogram``."""
+    return cells.where(F.col("bin").isNotNull()).groupBy("bin").agg(F.sum("n").cast("long").alias("predictions")) \
+        .select("bin", (F.col("bin") / F.lit(float(bins))).alias("lower"),
+                ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"), "predictions").orderBy("bin")
+
+
 def kpis_from_cells(cells: DataFrame, department: str = "All") -> DataFrame:
     return cells.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("predictions"),
@@ -225,16 +246,28 @@ def risk_contrast(log: DataFrame, contrast: Contrast) -> DataFrame:
 
 def insights(log: DataFrame) -> DataFrame:
     """Ordered insights: the top-risk department, then every contrast that
-    fires; a single 'no_data' row for an empty log.
+    fires; a single 'no_data' row for an empty log."""
+    cs = contrasts()
+    return _insights(log.agg(F.count(F.lit(1)).alias("_rows"), *[a for c in cs for a in _contrast_aggs(c, f"{c.name}_")]),
+                     top_risk_department(log))
 
-    All five facts come from two aggregations over the log; the rest works
-    on at most six rows.
-    """
+
+def insights_from_cells(cells: DataFrame) -> DataFrame:
+    """The same from report cells."""
+    aggs = [F.coalesce(F.sum("n"), F.lit(0)).alias("_rows")]
+    for c in contrasts():
+        for name, side in (("exposed", F.col(c.name)), ("comparison", ~F.col(c.name))):
+            aggs += [F.coalesce(F.sum(F.when(side, F.col("n"))), F.lit(0)).alias(f"{c.name}_{name}_rows"),
+                     F.try_divide(F.sum(F.when(side, F.col("p_sum"))), F.sum(F.when(side, F.col("p_n"))))
+                     .alias(f"{c.name}_{name}_mean")]
+    top = department_risk_from_cells(cells).where(F.col("mean_probability").isNotNull()).limit(1) \
+        .select("department_name", round_half_away(F.col("mean_probability")).alias("mean_probability"))
+    return _insights(cells.agg(*aggs), top)
+
+
+def _insights(facts: DataFrame, top_department: DataFrame) -> DataFrame:
+    """Insight rows from one row of cohort sizes and means, and the top department."""
     cs = contrasts()
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in cs:
-        aggs += _contrast_aggs(c, prefix=f"{c.name}_")
-    facts = log.agg(*aggs)
     position = F.lit(2)
     candidates = []
     for c in cs:
@@ -256,7 +289,7 @@ def insights(log: DataFrame) -> DataFrame:
         F.lit("Run a scoring job, then report again.").alias("action")))
     rest = (facts.select(F.inline(F.array(*candidates)))
             .where(F.col("position").isNotNull()))
-    top = top_risk_department(log).select(
+    top = top_department.select(
         F.lit(1).alias("position"), F.lit("top_department").alias("insight"),
         "department_name", F.col("mean_probability").alias("value"),
         F.format_string("Top department by mean risk: %s, %s",

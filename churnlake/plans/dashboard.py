@@ -3,9 +3,7 @@
 All panels derive from one DataFrame of the log, whose file listing is taken
 once when it is created; runs published later (new folders) are not seen by
 any panel, so the panels always describe the same rows.  Each panel is small
-(an aggregate or a top-k) and filters are pushed into the scans.  Callers
-that refresh often can ``cache`` the log slice; at large scale re-scanning
-the pruned columns is usually cheaper than holding the log in memory.
+(an aggregate or a top-k); all aggregates come from a single scan.
 """
 
 from __future__ import annotations
@@ -26,23 +24,23 @@ def risk_report(log: DataFrame, risk: str = reports.ALL, department: str = repor
     api = reports.api_log(log)
     filtered = reports.filter_predictions(batch, risk, department, min_probability)
     label = department if department != reports.ALL else "All"
-    # Four panels per slice share one small (department, band) aggregate.
-    # It is checkpointed (a few rows per department) so the log is scanned
-    # once for all four instead of once per panel.
+    # Nine panels follow from one small table of cells.  It is checkpointed, so
+    # the log is read once for all of them, and once for each list of rows.
     ensure_checkpoint_dir(log.sparkSession)
-    cells = reports.report_cells(filtered).checkpoint(eager=True)
-    api_cells = reports.report_cells(api).checkpoint(eager=True)
+    all_cells = reports.report_cells(log, min_probability).checkpoint(eager=True)
+    batch_cells, api_cells = (all_cells.where(F.col("prediction_source") == source) for source in ("batch", "api"))
+    cells = reports.filter_cells(batch_cells, risk, department)
     return {
         "summary_kpis": reports.kpis_from_cells(cells, label),
         "risk_band_counts": reports.band_counts_from_cells(cells),
         "department_average_risk": reports.department_risk_from_cells(cells),
         "department_volume": reports.department_volume_from_cells(cells),
-        "probability_histogram": reports.probability_histogram(filtered),
-        "department_options": reports.distinct_departments(batch),
+        "probability_histogram": reports.histogram_from_cells(cells),
+        "department_options": reports.distinct_departments(batch_cells),
         "api_kpis": reports.kpis_from_cells(api_cells).select("predictions", "high_count",
                                                               "mean_probability"),
         "api_risk_band_counts": reports.band_counts_from_cells(api_cells),
-        "insights": reports.insights(filtered),
+        "insights": reports.insights_from_cells(cells),
         "top_risk": reports.top_risk(filtered, 10),
         "recent_api": reports.recent_predictions(api, 10),
         "browse": reports.browse_predictions(filtered, browse_column, browse_value, page, page_size),

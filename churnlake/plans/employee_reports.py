@@ -230,14 +230,14 @@ SELECT tp, fp, fn, CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + f
 """
 
 
-def _best_threshold(pairs: DataFrame):
-    return evaluation.best_f1_threshold(pairs).select("threshold").scalar()
+def _best_threshold(counts: DataFrame):
+    return evaluation.best_f1_threshold(counts).select("threshold").scalar()
 
 
 def rule_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decisions by actual and predicted class at the best-F1 threshold."""
-    pairs = _pairs(spark, tables_dir)
-    return evaluation.confusion_matrix(pairs, _best_threshold(pairs))
+    counts = evaluation.score_counts(_pairs(spark, tables_dir))
+    return evaluation.confusion_matrix(counts, _best_threshold(counts))
 
 
 RULE_CONFUSION_MATRIX_SQL = f"""
@@ -253,8 +253,8 @@ FROM cells
 def rule_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support, accuracy and averages at
     the best-F1 threshold."""
-    pairs = _pairs(spark, tables_dir)
-    return evaluation.classification_report(pairs, _best_threshold(pairs))
+    counts = evaluation.score_counts(_pairs(spark, tables_dir))
+    return evaluation.classification_report(counts, _best_threshold(counts))
 
 
 def department_attrition_by_hire_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from churnlake.operators import reports
 from churnlake.plans import dashboard, log_reports
 from churnlake.sources.tables import load_prediction_log
 
@@ -52,3 +54,19 @@ def test_filtered_report_and_rows(spark, sf001):
         {"browse"} if panels["browse"].count() else set())
     kpis = [json.loads(r.payload) for r in rows if r.panel == "summary_kpis"]
     assert kpis[0]["department"] == "Technology"
+
+
+@pytest.mark.parametrize("filters", [{}, {"risk": "medium", "min_probability": 0.5}, {"department": "nobody"}])
+def test_shared_cells_give_the_panels_of_separate_reads(spark, sf0001, filters):
+    log = load_prediction_log(spark, sf0001)
+    panels, batch = dashboard.risk_report(log, **filters), reports.batch_log(log)
+    rows = reports.filter_predictions(batch, **filters)
+    _close(_rows(panels["probability_histogram"]), _rows(reports.probability_histogram(rows)))
+    _close(_rows(panels["insights"]), _rows(reports.insights(rows)))
+    _close(_rows(panels["department_options"]), _rows(reports.distinct_departments(batch)))
+
+
+def test_nan_probability_meets_no_minimum(spark, sf0001):
+    log = load_prediction_log(spark, sf0001).withColumn("churn_probability", F.lit(float("nan")))
+    assert reports.filter_predictions(log).count() == 0
+    assert dashboard.risk_report(log)["summary_kpis"].first().predictions == 0

@@ -3,7 +3,8 @@
 Every block element gets a density: characters outside links per block tag in
 its subtree.  The subtree whose children's densities add up to the most holds
 the article.  The lowest density on the path from the body to that subtree is
-the page's threshold; blocks beside the path that reach it belong as well.
+the page's threshold; blocks beside the path that reach it belong as well, and so
+do neighbours in the same container.  An <article> or <main> is taken whole.
 
 Elements named like page furniture are left out first, unless they hold the
 article: a wrapper is often named after the sidebar or search field inside it.
@@ -13,7 +14,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +23,11 @@ from pyspark.sql import functions as F
 
 from churnlake.llm.common import read
 
+# No part reads past the next "<" outside quotes or gives back what it has read,
+# so unclosed tags take no longer than others.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""", re.DOTALL | re.IGNORECASE)
+    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^<>]*+>.*?(?:</\1\s*+>|\Z)"""
+    r"""|<(/?)([a-z][^\s/<>]*+)((?:"[^"]*+"|'[^']*+'|[^<>"'])*+)>|<[!?][^<>]*+>""", re.DOTALL | re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 NAME_PART = re.compile(r"[^a-z]+")
 
@@ -36,6 +40,12 @@ UNWANTED_NAMES = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent notice "
     "popup modal newsletter subscribe nav navigation navbar menu breadcrumb breadcrumbs sidebar complementary "
     "footer contentinfo comment comments disqus reply replies related share sharing social search login".split())
+# Words that say how furniture is built.  Beside any other word a name is about
+# something else: "banner-title" is a title, "social-history" a subject.
+PARTS = frozenset(
+    "area bar block body box btn button buttons card col column container content count details entry form group head "
+    "header icon icons inner item items left link links list main message module outer overlay panel posts right "
+    "row section signup slot small space text thread toggle top unit widget wrap wrapper".split())
 HOLDERS = frozenset("html body main article".split())
 # A start tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -44,9 +54,9 @@ LIST_EDGES = frozenset("ul ol dl table".split())
 
 def named_unwanted(attributes: str) -> bool:
     """Whether a class, id or role names an element as page furniture."""
-    names = {part for m in ATTRIBUTE.finditer(attributes)
-             for part in NAME_PART.split((m[2] or m[3] or m[4] or "").lower())}
-    return bool(names & UNWANTED_NAMES)
+    names = [{part for part in NAME_PART.split(name) if part} for m in ATTRIBUTE.finditer(attributes)
+             for name in (m[2] or m[3] or m[4] or "").lower().split()]
+    return any(parts & UNWANTED_NAMES and parts <= UNWANTED_NAMES | PARTS for parts in names)
 
 
 class Page:
@@ -56,7 +66,8 @@ class Page:
         self.tags, self.parents, self.drop, self.named = ["html"], [-1], [False], [False]
         self.chars, self.linked = [0], [0]
         self.texts: list[tuple[int, str]] = []
-        self.open, self.run, self.in_link, self.articles = [0], [], False, 0
+        self.open, self.run, self.in_link = [0], [], False
+        self.depths: dict[str, list[int]] = defaultdict(list)  # where each tag is open
         at = 0
         for m in TOKEN.finditer(source):
             self._text(source[at:m.start()])
@@ -82,9 +93,14 @@ class Page:
         self.run = []
 
     def _close(self, depth: int) -> None:
-        self.articles -= sum(self.tags[n] == "article" for n in self.open[depth:])
+        for node in self.open[depth:]:
+            self.depths[self.tags[node]].pop()
         del self.open[depth:]
 
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element of these tags, or 0."""
+        return max((self.depths[t][-1] for t in tags if self.depths[t]), default=0)
+
     def _tag(self, tag: str, end: bool, attributes: str) -> None:
         if tag == "a":
             self.in_link = not end
@@ -95,32 +111,29 @@ class Page:
         self._flush()
         self.in_link = False
         if end:
-            depth = next((i for i in range(len(self.open) - 1, 0, -1) if self.tags[self.open[i]] == tag), 0)
-            if depth:
+            if depth := self._innermost([tag]):
                 self._close(depth)
             return
         if self.tags[self.open[-1]] == "p":
             self._close(len(self.open) - 1)
-        for depth in range(len(self.open) - 1, 0, -1):
+        edge = self._innermost(LIST_EDGES) if tag in ENDS else 0
+        while (depth := self._innermost(ENDS.get(tag, ()))) > edge:
             above = self.tags[self.open[depth]]
-            if above in ENDS.get(tag, ()):
-                self._close(depth)
-                if tag != "tr" or above == "tr":
-                    break
-            elif above in LIST_EDGES:
+            self._close(depth)
+            if tag != "tr" or above == "tr":
                 break
         if tag == "body" and self.tags[self.open[-1]] == "head":
             self._close(len(self.open) - 1)
         parent, node = self.open[-1], len(self.tags)
         self.tags.append(tag)
         self.parents.append(parent)
-        self.drop.append(self.drop[parent] or tag in UNWANTED_TAGS or tag == "header" and not self.articles)
+        self.drop.append(self.drop[parent] or tag in UNWANTED_TAGS or tag == "header" and not self.depths["article"])
         self.named.append(named_unwanted(attributes))
         self.chars.append(0)
         self.linked.append(0)
         if tag != "hr":
+            self.depths[tag].append(len(self.open))
             self.open.append(node)
-            self.articles += tag == "article"
 
     def _drop_named(self) -> None:
         """Drop what is named as furniture, but no element around the largest
@@ -166,15 +179,19 @@ class Page:
         path = [best]
         while self.parents[path[-1]] >= 0:
             path.append(self.parents[path[-1]])
-        marked = next((i for i, n in enumerate(path) if self.tags[n] == "article"), 0)
+        marked = next((i for tag in ("article", "main") for i, n in enumerate(path) if self.tags[n] == tag), 0)
         path = path[marked:]  # an element marked as the article is taken whole
+        # Beside an unmarked section, others of the same container need no density
+        # of their own, unless they are mostly links.
+        container = path[1] if not marked and len(path) > 1 and self.tags[path[1]] not in ("html", "body") else -1
         threshold = min((density[n] for n in path if self.tags[n] != "html"), default=density[0])
         keep, on_path = [False] * count, set(path[1:])
         for node in range(count):
             parent = self.parents[node]
             keep[node] = not self.drop[node] and (
                 node == path[0] or parent >= 0 and keep[parent] and parent not in on_path
-                or parent in on_path and node not in on_path and density[node] >= threshold > 0)
+                or parent in on_path and node not in on_path and (
+                    density[node] >= threshold > 0 or parent == container and 2 * linked[node] <= chars[node]))
         return "\n".join(text for node, text in self.texts if keep[node])
 
 

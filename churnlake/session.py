@@ -10,7 +10,7 @@ WORKSPACE_NAME = "churnlake"
 # Version of the on-disk layout of lake tables, models and stream state.  It
 # changes whenever that layout does, so state written by an older layout is
 # never read by newer code.
-LAYOUT_VERSION = "layout-2"
+LAYOUT_VERSION = "layout-3"
 
 
 def build_session(master: str | None = None, app_name: str = "churnlake",

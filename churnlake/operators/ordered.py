@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKET_COL = "_range_bucket"
 
@@ -65,6 +66,48 @@ def range_bucket(value: Column, cuts: Sequence[float]) -> Column:
     return F.size(F.filter(arr, lambda c: c <= value))
 
 
+def rows_around(df: DataFrame, order_by: Sequence[tuple[str, bool]], start: int, size: int,
+                rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> tuple[DataFrame, int]:
+    """The ranges of rows that hold places ``start`` to ``start + size`` of an
+    ordering by (column, descending) pairs, and how far into them these begin.
+
+    Rows are counted by range of the first column; a large range whose rows share
+    one value is narrowed by the other columns.  So a page deep in the log is cut
+    out by a few small counts, without sorting the rows before it.  Nulls and NaN
+    keep Spark's places.  A column that is neither a number nor a time is not narrowed."""
+    (column, descending), rest = order_by[0], order_by[1:]
+    kind = df.schema[column].dataType
+    if not isinstance(kind, (T.NumericType, T.TimestampType, T.TimestampNTZType)):
+        return df, start
+    number = (F.col(column) if isinstance(kind, T.NumericType) else F.col(column).cast("timestamp")).cast("double")
+    first, last = F.lit(-math.inf), F.lit(math.inf)
+    value = F.coalesce(F.nanvl(-number, first), last) if descending else F.coalesce(F.nanvl(number, last), first)
+    n, cuts = _range_plan(df.select(value.alias("value")), "value", None, rows_per_range)
+    if n <= rows_per_range:
+        return df, start
+    # A second cut just above each gives a value that fills whole ranges one of its own.
+    cuts = sorted({c for cut in cuts for c in (cut, math.nextafter(cut, math.inf))})
+    ranges = df.groupBy(range_bucket(value, cuts).alias("range")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(value).alias("low"), F.max(value).alias("high"),
+        F.count(column).alias("known"), F.min(column).cast("string").alias("least"),
+        F.max(column).cast("string").alias("most")).orderBy("range").collect()
+    before, found, skipped = 0, df.limit(0), 0
+    for r in ranges:
+        begin, end = max(start - before, 0), min(start + size - before, r.n)
+        before += r.n
+        if begin >= end:
+            continue
+        rows, offset = df.where(range_bucket(value, cuts) == r.range), begin
+        if r.known == r.n and not isinstance(kind, (T.DoubleType, T.FloatType)):
+            # A plain comparison reaches the scan, which then skips files and row groups.
+            rows = rows.where(F.col(column).between(F.lit(r.least).cast(kind), F.lit(r.most).cast(kind)))
+        if rest and r.low == r.high and r.n > rows_per_range:
+            rows, offset = rows_around(rows, rest, begin, end - begin, rows_per_range)
+        # Only the first range can begin before the page.
+        skipped, found = (offset, rows) if begin or before - r.n == start else (skipped, found.unionByName(rows))
+    return found, skipped
+
+
 def totals_before(df: DataFrame, order_by: Sequence[str], values: Sequence[str],
                   partition_by: Sequence[str] = (), rows: int | None = None,
                   rows_per_range: int = DEFAULT_ROWS_PER_RANGE,

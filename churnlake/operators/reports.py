@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from churnlake.functions.numeric import mean_skipping_nan, nan_to_null, round_half_away
 from churnlake.functions.scoring import risk_label
+from churnlake.operators.ordered import rows_around
 from churnlake.sources.schemas import LOG_COLUMNS
 
 P = "churn_probability"
+DEEP = 100_000  # rows before a page that are not sorted to skip them
 ALL = "all"
 
 
@@ -329,17 +331,20 @@ def browse_predictions(log: DataFrame, column: str | None = None, value=None,
     positions are 1-based over the whole ordering.
 
     ``order_by`` lists (column, descending) pairs; the default is newest
-    first.  The id always breaks remaining ties, so pages never overlap.
+    first.  The id always breaks remaining ties, so pages never overlap.  A deep
+    page is cut out by counts of ranges before anything is sorted.
     """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size start at 1")
     if column is not None:
         log = log.where(F.col(column) == F.lit(value))
     keys = order_by if order_by is not None else [("created_at", True)]
-    order = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in keys if c != "id"]
-    order.append(F.col("id").asc())
-    start = (page - 1) * page_size
-    window = log.orderBy(*order).offset(start).limit(page_size) if start else \
+    keys = [(c, desc) for c, desc in keys if c != "id"] + [("id", False)]
+    order = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in keys]
+    start = skipped = (page - 1) * page_size
+    if start >= DEEP:
+        log, skipped = rows_around(log, keys, start, page_size)
+    window = log.orderBy(*order).offset(skipped).limit(page_size) if skipped else \
         log.orderBy(*order).limit(page_size)
     return _ranked(window, order, "position", offset=start).orderBy("position")
 

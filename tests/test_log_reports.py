@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlake.operators import reports
+from churnlake.operators.ordered import rows_around
 from churnlake.plans import log_reports
 from churnlake.sources.schemas import PREDICTION_LOG
 from conftest import duck, normalise
@@ -121,3 +122,19 @@ def test_browse_custom_order_pages_do_not_overlap(spark):
     second = reports.browse_predictions(log, page=2, page_size=3, order_by=order).collect()
     assert [r.id for r in first] == [2, 4, 6] and [r.id for r in second] == [1, 3, 5]
     assert [r.position for r in second] == [4, 5, 6]
+
+
+@pytest.mark.parametrize("order", [[("created_at", True), ("id", False)], [("p", True), ("created_at", False), ("id", False)],
+                                   [("p", False), ("id", False)], [("id", False)]])
+def test_deep_pages_equal_the_full_sort(spark, order):
+    """Half of the made-up rows share one time; scores have nulls, NaN and ties."""
+    log = spark.range(5000).selectExpr(
+        "id + 9007199254740993 as id",
+        "timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(if(id % 2 = 0, 0, id % 300)) as created_at",
+        "case id % 7 when 0 then null when 1 then double('nan') else double(id % 40) end as p").repartition(4)
+    keys = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in order]
+    everything = [r.id for r in log.orderBy(*keys).collect()]
+    for start in (0, 700, 2499, 4990, 5000):
+        rows, skipped = rows_around(log, order, start, 12, rows_per_range=100)
+        assert [r.id for r in rows.orderBy(*keys).offset(skipped).limit(12).collect()] == everything[start:start + 12]
+        assert rows.count() <= 1000

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from churnlake.operators import preprocess
+from churnlake.operators import ordered, preprocess
 from churnlake.plans import model_prep
 from conftest import duck, normalise
 
@@ -62,6 +62,30 @@ def test_unseen_category_encodes_as_zeros(spark, sf0001):
     assert len(matrix) == 9 + sum(len(v) for v in stats.categories.values()) + 1
 
 
+def test_dictionary_table_gives_the_same_vectors_as_lists(spark, sf0001, monkeypatch):
+    frame = model_prep._frame(spark, sf0001)
+    stats = preprocess.fit_stats(frame)
+    row = frame.limit(1).collect()[0].asDict()
+    odd = frame.unionByName(spark.createDataFrame(
+        [row | {"employee_code": "unseen", "job_title": "Chief Unseen Officer", "gender": None}], frame.schema))
+    listed = preprocess.design_matrix(odd, preprocess.preprocess_stages(stats, frame)).collect()
+    monkeypatch.setattr(preprocess, "LISTED_CATEGORIES", 5)
+    joined = preprocess.fit_stats(frame)
+    assert joined.dictionary and not joined.categories and joined.modes == stats.modes
+    assert sorted(preprocess.design_matrix(odd, preprocess.preprocess_stages(joined, frame)).collect()) == sorted(listed)
+
+
+def test_slots_follow_code_points_across_ranges(spark, monkeypatch):
+    """Shared beginnings, short values and a zero byte; ranges of a few rows each."""
+    values = sorted({"", "a", "a\0", "a\0\0b", "abcdef", "abcdefg", "abcdefh", "é", "Z", "\U0001F600", "\uffee",
+                     *[f"title {i}" for i in range(300)], *[f"{i} title" for i in range(300)]})
+    monkeypatch.setattr(preprocess, "totals_before",
+                        lambda *args, **named: ordered.totals_before(*args, **named, rows_per_range=20))
+    rows = [(f, v) for f in ("one", "two") for v in values]
+    slots = preprocess.with_slots(spark.createDataFrame(rows, "feature string, category string")).collect()
+    assert {(r.feature, r.category): r.slot for r in slots} == {(f, v): values.index(v) for f, v in rows}
+
+
 MEDIANS_SQL = """
 WITH f AS (SELECT * FROM frame)
 SELECT 'salary' AS feature, coalesce(median(salary), 0) AS median FROM f

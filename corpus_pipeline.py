@@ -8,6 +8,8 @@ shared folder and reread, so lost executors never cost more than one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,27 +17,34 @@ from churnlake.llm import line_quality, mixing, near_copies, secrets, word_bpe
 from churnlake.llm.common import read, tokenizer_json, written
 
 
+def rewrite_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], text: str) -> DataFrame:
+    """The rows that ``operator`` keeps, with its column ``text`` as their text.
+
+    All other columns travel in a struct, so theirs and the operator's names
+    can't clash; n_chars follows the text where that has changed."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+    n_chars = F.when(F.col(text).eqNullSafe(F.col("text")), F.col("others")["n_chars"]) \
+        .otherwise(F.char_length(text).cast("long"))
+    new = {"text": F.col(text), "n_chars": n_chars}
+    return operator(docs.select("doc_id", "source", "text", others)) \
+        .select([new.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop rejected documents and, from the others, lines too common on their host."""
-    judged = line_quality.judge_documents(docs).filter("kept")
-    return judged.withColumns({
-        "n_chars": F.when(F.col("cleaned") == F.col("text"), F.col("n_chars"))
-        .otherwise(F.char_length("cleaned").cast("long")),
-        "text": F.col("cleaned")}).select(docs.columns)
+    """Drop rejected documents and, from the others, lines too common on their
+    host.  Null and blank texts are rejected; repeated rows share their verdict."""
+    return rewrite_texts(docs, lambda d: line_quality.judge_documents(d).filter("kept"), "cleaned")
 
 
 def near_copy_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of copies and near copies."""
+    """Keep one document of each class of copies and near copies: the one with
+    the smallest doc_id, once.  Rows without a doc_id stay."""
     return near_copies.keep_one_of_each(docs)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials found in each text."""
-    scanned = secrets.scan_secrets(docs)
-    return scanned.withColumns({
-        "n_chars": F.when(F.size("secret_spans") == 0, F.col("n_chars"))
-        .otherwise(F.char_length("redacted").cast("long")),
-        "text": F.col("redacted")}).select(docs.columns)
+    """Mask the credentials found in each text.  All rows stay; null texts stay null."""
+    return rewrite_texts(docs, secrets.scan_secrets, "redacted")
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +53,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text; keep the ids beside the document's own columns."""
+    """Encode each text; keep the ids beside the document's own columns, where
+    token_ids and n_tokens are replaced.  Null texts have no tokens."""
     return word_bpe.encode_and_decode(docs, tokenizer_json("word_bpe_49k.json")).drop("text", "decoded")
 
 

@@ -3,7 +3,8 @@
 An event starts a message, appends a streamed piece to it, replaces it by an
 edit, or clears it to be generated again.  Events are dealt by conversation
 and sorted, so a task folds them as they pass and holds one message at a time,
-however long the conversation is.
+however long the conversation is.  Ids pass Python as text: pandas would round
+large numbers beside a null.
 """
 
 from __future__ import annotations
@@ -64,7 +65,8 @@ def format_conversations(events: DataFrame) -> DataFrame:
     dealt = events.select(
         F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("seq").cast("long"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("kind", "role", "text")]) \
-        .repartition("conv_id").sortWithinPartitions(*order)
+        .repartition("conv_id").sortWithinPartitions(*order) \
+        .withColumns({c: F.col(c).cast("string") for c in ("conv_id", "turn")})
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         conversation, turn, place, role, parts = None, None, -1, "", []
@@ -75,14 +77,11 @@ def format_conversations(events: DataFrame) -> DataFrame:
             return conversation, place, f"{head}{body}{END}\n", len(head), len(head) + size
 
         def table(rows: list[tuple]) -> pd.DataFrame:
-            frame = pd.DataFrame(rows, columns=["conv_id", "place", "formatted", "loss_start", "loss_end"])
-            return frame.astype({"conv_id": "Int64"})
+            return pd.DataFrame(rows, columns=["conv_id", "place", "formatted", "loss_start", "loss_end"])
 
         for batch in batches:
             done = []
-            ids = [None if pd.isna(x) else int(x) for x in batch["conv_id"].astype("Int64")]
-            turns = [None if pd.isna(x) else int(x) for x in batch["turn"].astype("Int64")]
-            for c, t, kind, who, text in zip(ids, turns, batch["kind"], batch["role"], batch["text"]):
+            for c, t, kind, who, text in zip(*[batch[name] for name in ("conv_id", "turn", "kind", "role", "text")]):
                 same = place >= 0 and c == conversation
                 if same and t == turn and kind in ("delta", "edit", "regenerate"):
                     if kind != "delta":
@@ -97,7 +96,8 @@ def format_conversations(events: DataFrame) -> DataFrame:
         if place >= 0:
             yield table([rendered()])
 
-    return dealt.mapInPandas(fold, "conv_id long, place long, formatted string, loss_start long, loss_end long")
+    return dealt.mapInPandas(fold, "conv_id string, place long, formatted string, loss_start long, loss_end long") \
+        .withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def conversation_digest(conversations: DataFrame) -> DataFrame:
@@ -113,11 +113,10 @@ def conversation_digest(conversations: DataFrame) -> DataFrame:
             return pd.DataFrame([{
                 "conv_id": conversation, "n_turns": turns, "turns_sha256": said.hexdigest(),
                 "loss_chars": loss_chars, "loss_sha256": learned.hexdigest(), "formatted_chars": chars,
-            }]).astype({"conv_id": "Int64"})
+            }])
 
         for batch in batches:
-            ids = [None if pd.isna(x) else int(x) for x in batch["conv_id"].astype("Int64")]
-            for c, text, start, end in zip(ids, batch["formatted"], batch["loss_start"], batch["loss_end"]):
+            for c, text, start, end in zip(*[batch[name] for name in ("conv_id", "formatted", "loss_start", "loss_end")]):
                 if not open_ or c != conversation:
                     if open_:
                         yield row()
@@ -132,6 +131,7 @@ def conversation_digest(conversations: DataFrame) -> DataFrame:
         if open_:
             yield row()
 
-    return stored.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInPandas(
-        read_back, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-                   "formatted_chars long")
+    return stored.repartition("conv_id").sortWithinPartitions("conv_id", "place") \
+        .withColumn("conv_id", F.col("conv_id").cast("string")).mapInPandas(
+            read_back, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+                       "formatted_chars long").withColumn("conv_id", F.col("conv_id").cast("long"))

@@ -18,6 +18,7 @@ from churnlake.llm.common import let, read, window_hashes, words, written
 
 SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 8
+BLANKS = " \t\r\v\f"
 
 
 def repeated_words(tokens: Column) -> Column:
@@ -53,10 +54,10 @@ def base_metrics(docs: DataFrame, min_words: int = 20, max_repeat_percent: int =
 
 
 def line_keys(text: Column) -> Column:
-    """For each line the hash of its normal form (lower case, no outer spaces)
-    and its length."""
-    return F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n"), lambda x: F.struct(
-        F.xxhash64(F.trim(x)).alias("line"), F.char_length(F.trim(x)).alias("chars")))
+    """For each line the hash of its normal form (lower case, no outer white
+    space) and its length."""
+    lines = F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n"), lambda x: F.trim(x, F.lit(BLANKS)))
+    return F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("line"), F.char_length(x).alias("chars")))
 
 
 def remove_frequent_lines(docs: DataFrame, host: str = "source", min_documents: int = 10,
@@ -66,8 +67,9 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", min_documents:
 
     A line is frequent when it is in more than ``min_documents`` documents and
     in more than ``max_share`` of the host's.  A document is depleted when it
-    lost lines and has less than ``min_left`` of its words left.  A null host is a host of its own; null text has no
-    lines and stays null; repeated rows share one verdict and all stay."""
+    lost lines and has less than ``min_left`` of its characters left.  A null
+    host is a host of its own; null text has no lines and stays null; repeated
+    rows share one verdict and all stay."""
     docs = docs.drop("chars_left", "depleted", "cleaned").withColumns({
         "_host": F.coalesce(F.col(host).cast("string"), F.lit("\0")),
         "_key": F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"),
@@ -103,7 +105,12 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", min_documents:
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
-    """All metrics and verdicts of both rule sets, with ``kept``."""
+    """All metrics and verdicts of both rule sets, with ``kept``.
+
+    Needs doc_id, text and source; columns named like a result are replaced.
+    Null and blank texts fail the base rules.  Repeated rows all stay, with equal
+    verdicts; of documents with one id, the smallest text hash counts as the first
+    that has a line.  An empty table gives no rows."""
     return remove_frequent_lines(base_metrics(docs)).withColumn(
         "kept", ~F.col("base_failed") & ~F.col("depleted"))
 

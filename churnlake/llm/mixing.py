@@ -24,8 +24,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), repea
 
     Weights repeat over the sources in code-point order, null last.  A target
     stops at ``repeats`` times the source's size and the rest is shared again
-    by weight: sources stop in order of size over weight, so the common level
-    is the first that the next source to stop can still fill."""
+    by weight.  Sources stop in order of size over weight.  The common level is
+    the first that the next source to stop can still fill; later ones are lower."""
     order = Window.orderBy(F.col("source").isNull(), "source")
     cycle = F.array(*[F.lit(float(w)) for w in weights])
     weighed = sizes.withColumn("weight", F.get(cycle, (F.row_number().over(order) - 1) % len(weights))) \
@@ -37,8 +37,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), repea
                  Window.unboundedPreceding, -1)), F.lit(0))) \
         / F.sum("weight").over(by_limit.rowsBetween(0, Window.unboundedFollowing))
     return weighed.withColumn("_level", level) \
-        .withColumn("level", F.min(F.when(F.col("_level") <= F.col("limit"), F.struct("limit", "_level")))
-                    .over(everything)["_level"]) \
+        .withColumn("level", F.max(F.when(F.col("_level") <= F.col("limit"), F.col("_level"))).over(everything)) \
         .withColumn("target", F.least(F.col("limit"), F.coalesce("level", "limit")) * F.col("weight")) \
         .select("source", "source_size", "weight", "target")
 
@@ -80,8 +79,8 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), repeats: int
     timed = queued.withColumn("finishes", F.transform(
         F.sequence(F.lit(0), F.lit(repeats - 1)),
         lambda i: F.when(F.col("target") > 0, (i * F.col("source_size") + F.col("upto")) / F.col("target"))
-        .otherwise(0.0)))
-    readings = timed.select("key", "weighs", F.explode("finishes").alias("finish")) \
+        .when(i == 0, 0.0)))  # a source without words is read once
+    readings = timed.select("key", "weighs", F.explode("finishes").alias("finish")).filter("finish is not null") \
         .withColumn("step", F.floor(F.col("finish") / (1 + F.col("finish")) * RANGES))
     budget = sizes.agg(F.coalesce(F.sum("source_size"), F.lit(0))).scalar()
     last = _running(readings, [], "step", ["finish", "key"], "weighs") \
@@ -93,10 +92,12 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), repeats: int
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), repeats: int = 3) -> DataFrame:
     """The mixture: the rows of ``docs`` in the order in which the mix takes
-    them, as often as it does.  Columns are those of ``docs``."""
-    plan = mix_plan(docs, weights, repeats).select("key", F.explode("finishes").alias("_finish"))
-    return docs.withColumn("_key", row_key()).join(plan.withColumnRenamed("key", "_key"), "_key") \
-        .orderBy("_finish", "_key").select(docs.columns)
+    them, as often as it does.  Columns are those of ``docs``, whatever their
+    names.  Null and blank texts spend nothing of the budget and come as often as
+    their source is read; equal rows come together, each as often as the others."""
+    plan = mix_plan(docs, weights, repeats).select("key", F.explode("finishes").alias("finish"))
+    return docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(plan, "key") \
+        .orderBy("finish", "key").select("row.*")
 
 
 def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,11 +69,14 @@ def sign(docs: DataFrame, bands: int, rows: int) -> DataFrame:
         for batch in batches:
             runs = [hashes.runs(t, SHINGLE) for t in batch["text"]]
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"),
+                "doc_id": batch["doc_id"],
                 "content": [hashlib.md5(" ".join(WORD.findall(t.lower())).encode()).hexdigest() for t in batch["text"]],
                 "buckets": [buckets(r) if len(r) else np.zeros(0, np.int64) for r in runs]})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, content string, buckets array<bigint>")
+    # Ids pass as text: pandas would round large numbers beside a null.
+    return docs.select(F.col("doc_id").cast("string"), "text") \
+        .mapInPandas(run, "doc_id string, content string, buckets array<bigint>") \
+        .withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:

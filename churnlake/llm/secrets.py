@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,17 +34,18 @@ Span = tuple[int, int, int]  # start, index into KINDS, end
 
 
 class Spans:
-    """Non-overlapping spans of some kinds in order, for scope lookups."""
+    """Spans of some kinds in order, for scope lookups.  They may overlap."""
 
     def __init__(self, spans: list[Span]):
-        self.spans = sorted(spans)
-        self.starts = [s for s, _, _ in self.spans]
+        spans = sorted(spans)
+        self.starts = [start for start, _, _ in spans]
+        self.ends = list(accumulate((end for _, _, end in spans), max))  # the farthest so far
 
     def near(self, start: int, end: int, reach: int = SCOPE) -> bool:
-        """Whether a span lies within ``reach`` of the interval.  The last one
-        that starts before the interval's far edge is the closest to it."""
+        """Whether a span lies within ``reach`` of the interval: of those that
+        start before its far edge, one ends behind the near edge."""
         i = bisect_left(self.starts, end + reach)
-        return i > 0 and any(e > start - reach for _, _, e in self.spans[max(0, i - 2):i])
+        return i > 0 and self.ends[i - 1] > start - reach
 
 
 def find_spans(text: str) -> list[Span]:

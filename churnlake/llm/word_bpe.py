@@ -116,6 +116,12 @@ class WordEncoder:
         return found
 
 
+def normalizer_only(definition: str) -> str:
+    """The definition without its vocabulary, which takes 40 MB once loaded."""
+    return json.dumps(json.loads(definition) | {
+        "model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None})
+
+
 def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
     """Add ``token_ids`` (decimal, joined by spaces), ``n_tokens`` and
     ``decoded`` to each row; columns of these names are replaced.
@@ -124,11 +130,12 @@ def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
     a text become those tokens.  Repeated rows stay; an empty table stays empty."""
     special = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
     cut = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
+    bare = normalizer_only(definition)
     added = {"token_ids": "string", "n_tokens": "long", "decoded": "string"}
     docs = docs.drop(*added).withColumn("_text", F.coalesce("text", F.lit("")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, normalizer = WordEncoder(definition), Tokenizer.from_str(definition).normalizer
+        encoder, normalizer = WordEncoder(definition), Tokenizer.from_str(bare).normalizer
         # Recent words and those of the generation before them.
         known: dict[str, tuple[int, str, str]] = {}
         earlier: dict[str, tuple[int, str, str]] = {}

@@ -117,6 +117,22 @@ def test_imported_ids_stay_apart_from_given_ones(spark, tmp_path):
     assert log.read().select("id").distinct().count() == 8
 
 
+def test_large_run_is_imported_by_several_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    source, log = PredictionLog(spark, str(tmp_path / "from")), PredictionLog(spark, str(tmp_path / "to"))
+    append(source, scored(spark), "r1")
+    row = source.read().limit(1).drop("id", "salary")
+    rows = spark.range(0, 40_000, 1, 8).crossJoin(row).withColumn("salary", F.rand(1)).select(source.read().columns)
+    try:
+        spark.conf.set(size, "65536")
+        assert log.import_rows(rows, "history", runs=F.lit("one-day")) is True
+    finally:
+        spark.conf.set(size, before)
+    assert len(log.state()[1]["chunks"]) == 1 and len(log.read().inputFiles()) > 1
+    assert log.read().select("id").distinct().count() == log.read().count() == 40_000
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_every_employee_is_logged_or_set_aside(spark, tables):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)

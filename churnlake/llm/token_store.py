@@ -5,13 +5,21 @@ tokens become small numbers, and stored with 1 to 4 bytes each.  The lengths
 sit apart in control bytes, four lengths to a byte; a table of 256 rows turns
 control bytes back into lengths, so decoding is a few numpy operations.  The
 token id of each rank is stored beside the documents: the folder decodes alone.
+
+A byte-level tokenizer always cuts at a space before a word and after a word's
+letters, so a stretch between such places has the same ids in any text.  A task
+encodes each of them once and joins the ids, which is faster than whole texts.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,6 +34,11 @@ from churnlake.session import workspace
 # Row c: the byte lengths of the four values described by control byte c.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 TEXTS_PER_CALL = 64
+# Letters of which every Unicode version says so, then something that none calls a
+# letter; or all up to the next space before a character that is no white space.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ʯЀ-ҁҊ-ԯ"
+STRETCH = re.compile(rf" ?+[{LETTERS}]++(?=[\0-@\[-`{{-\x7f]|\Z)| ?+[^ ]*+(?: (?![!-~\w])[^ ]*+)*+")
+STRETCHES_KEPT, LONGEST_KEPT = 400_000, 40
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -53,6 +66,40 @@ def with_binaries(rows: pa.RecordBatch, **columns: list[bytes]) -> pa.RecordBatc
         [*rows.schema.names, *columns])
 
 
+def whole_text_rule(tokenizer: str) -> re.Pattern:
+    """Finds something in each text that must be encoded in one piece: one with
+    an added token, or any text if the tokenizer does not cut at words."""
+    parts = json.loads(tokenizer)
+    rule = parts.get("pre_tokenizer") or {}
+    if rule.get("type") != "ByteLevel" or not rule.get("use_regex", True) or rule.get("add_prefix_space", True) \
+            or any(parts.get(name) for name in ("normalizer", "truncation", "padding")):
+        return re.compile("")
+    return re.compile("|".join(re.escape(t["content"]) for t in parts.get("added_tokens") or []) or "(?!)")
+
+
+@lru_cache(maxsize=1)  # a worker keeps it, and what it remembers, for its next tasks
+def text_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their ids as little-endian unsigned 32-bit
+    integers, which remembers the short stretches that it has seen lately."""
+    model, whole = Tokenizer.from_str(tokenizer), whole_text_rule(tokenizer)
+    known: dict[str, bytes] = {}
+
+    def encode(texts: list[str]) -> list[bytes]:
+        parts = [[text] if whole.search(text) else STRETCH.findall(text) for text in texts]
+        if len(known) > STRETCHES_KEPT:
+            known.clear()
+        new = list(set(chain.from_iterable(parts)).difference(known))
+        for part, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False)):
+            known[part] = np.array(found.ids, "<u4").tobytes()
+        ids = [b"".join(map(known.__getitem__, p)) for p in parts]
+        for part in new:
+            if len(part) > LONGEST_KEPT:
+                del known[part]
+        return ids
+
+    return encode
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Ids of every document in ascending doc_id order, written once.
 
@@ -61,14 +108,14 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     ordered = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")) \
         .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text") \
         .withColumn("part", F.spark_partition_id())
+    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core.  Threads of the tokenizer's own would each keep memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model, before, place = Tokenizer.from_str(tokenizer), 0, 0
+        ids_of, before, place = text_encoder(tokenizer), 0, 0
         for rows in in_steps(batches, TEXTS_PER_CALL):
-            ids = [np.array([*e.ids, end_id], "<u4") for e in model.encode_batch_fast(
-                rows.column("text").to_pylist(), add_special_tokens=False)]
+            ids = [np.frombuffer(raw + end, "<u4") for raw in ids_of(rows.column("text").to_pylist())]
             sizes = np.array([len(x) for x in ids])
             yield pa.RecordBatch.from_arrays([
                 rows.column("part"), pa.array(np.arange(place, place + len(rows))), rows.column("doc_id"),
